@@ -30,7 +30,7 @@ def lenient_day(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     The time of day and UTC offset that follow are ignored, so the day as written is
     kept whatever the session time zone.
     """
-    return F.try_to_date(F.substring(text, 1, 10), F.lit(fmt))
+    return F.try_to_date(F.substring(text, 1, 10), fmt)
 
 
 def empty_to_null(text: Column) -> Column:

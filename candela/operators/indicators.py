@@ -86,11 +86,13 @@ def with_ema(bars: DataFrame, value: str = "close", spans=EMA_SPANS,
     schema = T.StructType(list(bars.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
     columns = bars.columns
 
+    # The function refers only to pandas and its own arguments, so it is shipped to the
+    # Python workers by value and needs no installed copy of this package there.
     def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        x = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        x = pd.Series(pdf[value].to_numpy(dtype="float64", na_value=float("nan")))
         for span, name in zip(spans, names):
-            pdf[name] = ema_recursive(x, span)
+            pdf[name] = x.ewm(span=span, adjust=False).mean().to_numpy()
         return pdf[columns + names]
 
     return bars.groupBy(partition).applyInPandas(per_ticker, schema=schema)
