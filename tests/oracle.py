@@ -28,7 +28,7 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float | np.floating):
         if math.isnan(v):
