@@ -266,6 +266,15 @@ GROUP BY ticker, day
 
 PRICE_HISTORY_SQL = f"WITH {TRADE_DAYS_CTE}" + _BARS_FROM_TRADE_DAYS
 
+# Daily bars over the whole trade feed: every ticker, every day.
+ALL_DAILY_BARS_SQL = f"""WITH {TRADE_DAYS_CTE}
+SELECT ticker, day AS date,
+       arg_min(price, (trade_ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (trade_ts, trade_id)) AS close, sum(size)::BIGINT AS volume
+FROM trade_days
+GROUP BY ticker, day
+"""
+
 END_TO_END_FROM_TRADES_SQL = (
     f"WITH RECURSIVE {TRADE_DAYS_CTE},\nprice_bars AS ({_BARS_FROM_TRADE_DAYS}),"
     + indicator_ctes("price_bars")
