@@ -81,7 +81,7 @@ def distinct_months(df: DataFrame, date_col: str = "date") -> list[str]:
 
 
 def commit_epoch(spark: SparkSession, table_dir: str, epoch_id: int,
-                 merged_partitions: Callable[[], DataFrame]) -> None:
+                 merged_partitions: Callable[[], DataFrame], months: list[str] | None = None) -> None:
     """Stage the merged partitions of one epoch, then replace them in the table.
 
     ``merged_partitions`` returns the full new content of every partition the epoch
@@ -89,6 +89,10 @@ def commit_epoch(spark: SparkSession, table_dir: str, epoch_id: int,
     exists for this epoch. A staging folder this call wrote is removed after the copy; a
     replay that finds none recomputes the merge from the updated table, with the same
     result. One left by a stopped run is re-applied and kept.
+
+    ``months`` names every month the epoch replaces. A month in it without any merged
+    row is emptied: dynamic partition overwrite only replaces months that receive rows,
+    so such a month is overwritten with an empty file instead.
     """
     staging = f"{table_dir.rstrip('/')}/_staging/epoch={epoch_id}"
     wrote = not exists(spark, f"{staging}/_SUCCESS")
@@ -105,5 +109,11 @@ def commit_epoch(spark: SparkSession, table_dir: str, epoch_id: int,
         .partitionBy(PARTITION)
         .parquet(table_dir)
     )
+    if months:
+        present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+        columns = [f for f in staged.schema.fields if f.name != PARTITION]
+        for month in sorted(set(months) - present):
+            empty = spark.createDataFrame([], T.StructType(columns))
+            empty.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{PARTITION}={month}")
     if wrote:
         remove_path(spark, staging)

@@ -201,7 +201,7 @@ def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: Dat
         kept = stored.join(since, "ticker", "left").filter(F.col("since").isNull() | (F.col("date") < F.col("since")))
         return kept.drop("since").unionByName(PT.with_month(fresh.select(*TECHNICAL_FEATURES.fieldNames())))
 
-    PT.commit_epoch(spark, table_dir, epoch_id, merged)
+    PT.commit_epoch(spark, table_dir, epoch_id, merged, months)
 
 
 def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, feature_table_dir: str,
