@@ -70,5 +70,4 @@ def latest_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def return_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    returns = daily_return(spark, tables_dir).filter(F.col("daily_return").isNotNull())
-    return return_percentiles(returns, value="daily_return")
+    return return_percentiles(daily_return(spark, tables_dir), value="daily_return")
