@@ -7,7 +7,6 @@ NaN prices as null (``bars.current_bars``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import indicators as I
