@@ -98,10 +98,15 @@ def with_ema(bars: DataFrame, value: str = "close", spans=EMA_SPANS,
     return bars.groupBy(partition).applyInPandas(per_ticker, schema=schema)
 
 
+def window_indicators(bars: DataFrame) -> DataFrame:
+    """Simple moving averages, daily return and volatility: the indicators that window
+    frames express, in two Window operators over one exchange and one sort."""
+    return with_volatility(with_daily_return(with_sma(bars)))
+
+
 def indicators(bars: DataFrame) -> DataFrame:
     """Every bar with its eight indicators; warm-up rows carry nulls and none is filtered."""
-    with_windows = with_volatility(with_daily_return(with_sma(bars)))
-    return with_ema(with_windows)
+    return with_ema(window_indicators(bars))
 
 
 def technical_features(indicator_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

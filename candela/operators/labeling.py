@@ -25,6 +25,41 @@ def join_features_with_bars(features: DataFrame, bars: DataFrame,
     return features.join(right, ["ticker", "date"], "inner")
 
 
+NEXT_CLOSE = "next_close"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def with_next_feature_close(rows: DataFrame, value: str = "close", marker: str = "sma_50",
+                            name: str = NEXT_CLOSE) -> DataFrame:
+    """Close of the next row of the same ticker, in date order, whose ``marker`` is present.
+
+    Over every bar, before the warm-up filter, this is the next *feature* row's close: a
+    feature row's close is always present, since ``sma_50`` needs 50 present closes. It
+    lets labeling run in the indicators' own window stage, ahead of the exponential
+    averages' grouped map, so the labeled rows need no second exchange by ticker.
+    ``lead ... IGNORE NULLS`` scans forward once per partition.
+    """
+    nxt = F.expr(
+        f"lead(CASE WHEN {_quoted(marker)} IS NOT NULL THEN {_quoted(value)} END, 1) IGNORE NULLS "
+        f"OVER (PARTITION BY ticker ORDER BY date)"
+    )
+    return rows.withColumn(name, nxt)
+
+
+def label_by_next_close(rows: DataFrame, value: str = "close", name: str = "target",
+                        trim: bool = False) -> DataFrame:
+    """``target`` from a ``next_close`` column: 1 when strictly higher than ``value``, else 0.
+
+    With ``trim``, rows without a next close (each ticker's last row) are dropped.
+    """
+    higher = F.col(NEXT_CLOSE) > F.col(value)
+    labeled = rows.withColumn(name, F.coalesce(higher, F.lit(False)).cast("int"))
+    return labeled.filter(F.col(NEXT_CLOSE).isNotNull()) if trim else labeled
+
+
 def with_direction_label(joined: DataFrame, value: str = "close", name: str = "target") -> DataFrame:
     """``target`` = 1 when the next joined row's close (per ticker, date order) is strictly
     higher, else 0; unchanged prices and each ticker's last row get 0."""
@@ -56,6 +91,14 @@ def complete_cases(labeled: DataFrame, features=FEATURES) -> DataFrame:
 
 
 def training_set(joined: DataFrame, features=FEATURES) -> DataFrame:
-    """Keys, the features in fixed order and the 0/1 target. Keys never enter a model."""
-    labeled = complete_cases(with_direction_label_and_trim(joined), features)
+    """Keys, the features in fixed order and the 0/1 target. Keys never enter a model.
+
+    Rows that carry ``next_close`` (from ``with_next_feature_close``) are labeled from it;
+    other rows are labeled by a window over the joined rows themselves.
+    """
+    if NEXT_CLOSE in joined.columns:
+        trimmed = label_by_next_close(joined, trim=True)
+    else:
+        trimmed = with_direction_label_and_trim(joined)
+    labeled = complete_cases(trimmed, features)
     return labeled.select("ticker", "date", *features, "target")

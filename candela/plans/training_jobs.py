@@ -28,8 +28,9 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows with their merged bar's close."""
-    return I.technical_features(I.indicators(_merged(spark, tables_dir)), keep=("close",))
+    """Feature rows with their merged bar's close and the next feature row's close."""
+    windows = L.with_next_feature_close(I.window_indicators(_merged(spark, tables_dir)))
+    return I.technical_features(I.with_ema(windows), keep=("close", L.NEXT_CLOSE))
 
 
 def labeled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,11 +45,11 @@ def features_join_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direction_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.with_direction_label(joined_rows(spark, tables_dir)).select("ticker", "date", "close", "target")
+    return L.label_by_next_close(joined_rows(spark, tables_dir)).select("ticker", "date", "close", "target")
 
 
 def drop_last_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.with_direction_label_and_trim(joined_rows(spark, tables_dir)).select("ticker", "date", "target")
+    return L.label_by_next_close(joined_rows(spark, tables_dir), trim=True).select("ticker", "date", "target")
 
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,6 +203,6 @@ def predict_latest_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each ticker's latest feature row, when complete, with the fitted regression."""
     split = split_for_training(spark, tables_dir)
     model = ML.fit_logistic_regression(_train(split))
-    latest = I.latest_feature_rows(joined_rows(spark, tables_dir).drop("close"))
+    latest = I.latest_feature_rows(joined_rows(spark, tables_dir))
     complete = L.complete_cases(latest)
     return ML.predict(model, complete, keep=("ticker", "date"))

@@ -118,7 +118,7 @@ def test_random_forest_learns_a_separable_rule(spark):
 def test_latest_direction_scores_each_complete_latest_row(spark):
     tables = _tables("sf0.001")
     got = training_jobs.predict_latest_direction(spark, tables).toPandas()
-    latest = I.latest_feature_rows(training_jobs.joined_rows(spark, tables).drop("close"))
+    latest = I.latest_feature_rows(training_jobs.joined_rows(spark, tables))
     expected = L.complete_cases(latest).select("ticker", "date").toPandas()
     assert sorted(zip(got["ticker"], got["date"])) == sorted(zip(expected["ticker"], expected["date"]))
     assert got["probability"].between(0, 1).all()

@@ -225,3 +225,21 @@ def test_return_percentiles_rank_within_one_percent(spark):
             lo = min(max(math.ceil((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert s[lo - 1] <= got[t][name] <= s[hi - 1], (t, name)
+
+
+def test_next_feature_close_skips_rows_before_warm_up_and_gaps(spark):
+    from candela.operators import labeling as L
+
+    # sma_50 stands for "past warm-up": absent at the start and again after a gap.
+    marks = {"AAA": [None, None, 1.0, 1.0, None, None, 1.0, 1.0, None], "BBB": [None, 1.0], "CCC": [None]}
+    rows = [(t, _day(i), 10.0 + i, m) for t, ms in marks.items() for i, m in enumerate(ms)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double, sma_50 double")
+    got = _by_key(L.with_next_feature_close(df), "next_close")
+    for t, ms in marks.items():
+        for i in range(len(ms)):
+            later = [10.0 + j for j in range(i + 1, len(ms)) if ms[j] is not None]
+            assert got[(t, _day(i))] == (later[0] if later else None), (t, i)
+    labeled = L.label_by_next_close(df.filter("sma_50 IS NOT NULL").join(
+        L.with_next_feature_close(df).select("ticker", "date", "next_close"), ["ticker", "date"]), trim=True)
+    assert sorted((r["ticker"], r["date"], r["target"]) for r in labeled.collect()) == [
+        ("AAA", _day(2), 1), ("AAA", _day(3), 1), ("AAA", _day(6), 1)]
