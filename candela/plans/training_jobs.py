@@ -141,7 +141,7 @@ def split_for_training(spark: SparkSession, tables_dir: str, mode: str = "positi
 
 
 def _train(split: DataFrame) -> DataFrame:
-    return split.filter(F.col("split") == "train")
+    return ML.spread(split.filter(F.col("split") == "train"))
 
 
 def _test(split: DataFrame) -> DataFrame:
@@ -176,8 +176,9 @@ def compare_models(split: DataFrame) -> DataFrame:
     scored = ML.predict(lr, test).withColumn("model", F.lit(ML.LOGISTIC_REGRESSION)).unionByName(
         ML.predict(rf, test).withColumn("model", F.lit(ML.RANDOM_FOREST))
     )
-    report = M.evaluation_report(scored)
-    return materialized(report)
+    report = materialized(M.evaluation_report(scored))
+    train.unpersist()
+    return report
 
 
 def stored_table_split(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
