@@ -21,7 +21,13 @@ from candela.sources.bar_store import (
     read_features,
     rows_per_ticker,
 )
-from candela.sources.csv_files import discover_columns, read_positioned_lines, write_text_files_by_ticker
+from candela.sources.csv_files import (
+    columns_of_layouts,
+    discover_columns,
+    header_layouts,
+    read_positioned_lines,
+    write_text_files_by_ticker,
+)
 
 
 def raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -69,8 +75,9 @@ def write_clean_files(spark: SparkSession, raw_dir: str, clean_dir: str) -> None
     tickers are replaced; other tickers' files stay. Fails, naming the columns, before
     writing anything if a raw file lacks a date column."""
     lines = raw_lines(spark, raw_dir)
-    C.require_date_column(lines)
-    columns = discover_columns(lines, known=RAW_COLUMNS)
+    layouts = header_layouts(lines)
+    C.require_date_in_layouts(layouts)
+    columns = columns_of_layouts(layouts, known=RAW_COLUMNS)
     write_text_files_by_ticker(C.clean_file_lines(C.clean_rows(lines, columns)), clean_dir)
 
 
