@@ -58,6 +58,19 @@ def local_day(ts: Column, timezone: Column) -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def local_day_in_zones(ts: Column, timezone: Column, zones: list[str]) -> Column:
+    """``local_day`` with the conversion specialized for each zone named in ``zones``.
+
+    A zone given as a literal is resolved once per task instead of once per row; rows in
+    any other zone take the general form. ``zones`` comes from a dimension table, and
+    the number of time zones is bounded by the zone database, not by the data.
+    """
+    out = local_day(ts, timezone)
+    for zone in sorted(set(zones), reverse=True):
+        out = F.when(timezone == F.lit(zone), local_day(ts, F.lit(zone))).otherwise(out)
+    return out
+
+
 def safe_ratio_minus_one(num: Column, den: Column) -> Column:
     """``num / den - 1``; null when either side is null or ``den`` is 0."""
     return F.try_divide(num, den) - F.lit(1.0)

@@ -243,3 +243,30 @@ def test_next_feature_close_skips_rows_before_warm_up_and_gaps(spark):
         L.with_next_feature_close(df).select("ticker", "date", "next_close"), ["ticker", "date"]), trim=True)
     assert sorted((r["ticker"], r["date"], r["target"]) for r in labeled.collect()) == [
         ("AAA", _day(2), 1), ("AAA", _day(3), 1), ("AAA", _day(6), 1)]
+
+
+def test_local_trading_day_matches_zoneinfo_across_dst_and_odd_offsets(spark):
+    from zoneinfo import ZoneInfo
+
+    from candela.functions.columns import local_day_in_zones
+
+    utc = dt.timezone.utc
+    instants = [
+        dt.datetime(2024, 3, 10, 6, 59, 59, tzinfo=utc),   # New York, just before the spring change
+        dt.datetime(2024, 3, 10, 7, 0, 0, tzinfo=utc),
+        dt.datetime(2024, 11, 3, 3, 59, 59, tzinfo=utc),
+        dt.datetime(2024, 11, 3, 4, 0, 0, tzinfo=utc),
+        dt.datetime(2024, 6, 30, 18, 29, 59, tzinfo=utc),  # Kolkata midnight is 18:30 UTC
+        dt.datetime(2024, 6, 30, 18, 30, 0, tzinfo=utc),
+        dt.datetime(2024, 12, 31, 11, 15, 0, tzinfo=utc),  # Chatham is 13:45 ahead in summer
+        dt.datetime(2024, 12, 31, 22, 59, 59, tzinfo=utc),
+    ]
+    zones = ["America/New_York", "Asia/Kolkata", "Pacific/Chatham", "Europe/Berlin"]
+    rows = [(i, ts, z) for i, (ts, z) in enumerate((ts, z) for ts in instants for z in zones)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp, tz string")
+    listed = zones[:3]  # Berlin is left out and takes the general form
+    got = {r["id"]: r["day"] for r in
+           df.select("id", local_day_in_zones(F.col("ts"), F.col("tz"), listed).alias("day")).collect()}
+    assert len(got) == len(rows)
+    for i, ts, z in rows:
+        assert got[i] == ts.astimezone(ZoneInfo(z)).date(), (ts, z, got[i])
