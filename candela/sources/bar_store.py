@@ -12,6 +12,7 @@ version folder and switches to it only after the write succeeded.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candela.schemas import BAR_COLUMNS, FEATURES, OHLCV, TECHNICAL_FEATURES
 
-CURRENT_POINTER = "_CURRENT"
+POINTERS = "_versions"
 
 
 def write_sorted(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -59,32 +60,37 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def overwrite_atomically(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     """Replace a table's contents so that a stopped run leaves the old or the new rows, never a mix.
 
-    Rows go to a fresh version folder; only after that write has committed does the
-    small ``_CURRENT`` pointer file switch to it (written under a temporary name and
-    renamed, which is atomic on HDFS-like stores). Readers resolve the pointer.
+    Rows go to a fresh version folder. Only after that write has committed is a new
+    pointer file added under ``_versions/``: written under a temporary name, then renamed
+    to a name that sorts after every earlier pointer (renaming to a new name is atomic on
+    HDFS-like stores). Readers follow the last pointer. Nothing is deleted: earlier
+    versions stay for readers still using them.
     """
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex}"
     write_sorted(df, f"{table_dir.rstrip('/')}/{version}", mode="errorifexists")
     fs, base, jvm = _hadoop_fs(spark, table_dir)
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_pointer-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    pointers = jvm.org.apache.hadoop.fs.Path(base, POINTERS)
+    fs.mkdirs(pointers)
+    tmp = jvm.org.apache.hadoop.fs.Path(pointers, f"_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
-    final = jvm.org.apache.hadoop.fs.Path(base, CURRENT_POINTER)
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(pointers, version)):
+        raise RuntimeError(f"could not publish version {version} of {table_dir}")
     return current_version_path(spark, table_dir)
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str:
-    """Folder of the table's current version, as named by its pointer file."""
+    """Folder of the table's current version: the one named by the last pointer."""
     fs, base, jvm = _hadoop_fs(spark, table_dir)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, CURRENT_POINTER))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    version = reader.readLine().strip()
-    reader.close()
-    return f"{table_dir.rstrip('/')}/{version}"
+    names = [
+        status.getPath().getName()
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base, POINTERS))
+        if status.getPath().getName().startswith("v-")
+    ]
+    if not names:
+        raise FileNotFoundError(f"{table_dir} has no published version")
+    return f"{table_dir.rstrip('/')}/{max(names)}"
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000,
