@@ -49,7 +49,7 @@ def split_positional(labeled: DataFrame, ratio: float = TRAIN_RATIO) -> DataFram
     """The first ``floor(ratio * N)`` rows in (ticker, date) order train; the rest test.
 
     Early tickers train entirely and the last ones test over dates already seen in
-    training: this is the product's original, leaky split, kept for parity.
+    training: this is the product's original, leaky split, kept for compatibility.
     """
     positioned = with_panel_position(labeled)
     split = F.when(F.col("position") <= train_rows(F.col("total"), ratio), "train").otherwise("test")
