@@ -37,6 +37,15 @@ def labeled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.training_set(joined_rows(spark, tables_dir))
 
 
+def stored_labeled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labeled rows written once to the shared checkpoint folder.
+
+    A split reads its rows twice (a count table and the rows it is joined back to).
+    Written once, the indicator chain with its grouped map runs a single time.
+    """
+    return materialized(labeled_rows(spark, tables_dir))
+
+
 def features_join_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows joined with every stored bar row of the same (ticker, date), repeats included."""
     stored = read_table(spark, tables_dir, "daily_bars")
@@ -61,11 +70,11 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.with_panel_position(labeled_rows(spark, tables_dir)).select("ticker", "date", "position")
+    return S.with_panel_position(stored_labeled_rows(spark, tables_dir)).select("ticker", "date", "position")
 
 
 def positional_split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.split_positional(labeled_rows(spark, tables_dir))
+    return S.split_positional(stored_labeled_rows(spark, tables_dir))
 
 
 def split_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +82,11 @@ def split_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.split_chronological(labeled_rows(spark, tables_dir)).select("ticker", "date", "split")
+    return S.split_chronological(stored_labeled_rows(spark, tables_dir)).select("ticker", "date", "split")
 
 
 def split_chronological_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.split_chronological_approx(labeled_rows(spark, tables_dir)).select("ticker", "date", "split")
+    return S.split_chronological_approx(stored_labeled_rows(spark, tables_dir)).select("ticker", "date", "split")
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +144,7 @@ def materialized(df: DataFrame) -> DataFrame:
 
 
 def split_for_training(spark: SparkSession, tables_dir: str, mode: str = "positional") -> DataFrame:
-    labeled = labeled_rows(spark, tables_dir)
+    labeled = stored_labeled_rows(spark, tables_dir)
     split = S.split_positional(labeled) if mode == "positional" else S.split_chronological(labeled)
     return materialized(split.select("ticker", "date", *FEATURES, "target", "split"))
 
@@ -187,7 +196,7 @@ def stored_table_split(spark: SparkSession, tables_dir: str, mode: str) -> DataF
     merged = _merged(spark, tables_dir)
     features = I.technical_features(I.indicators(merged))
     joined = L.join_features_with_bars(features, merged, bar_columns=("close",))
-    labeled = L.training_set(joined)
+    labeled = materialized(L.training_set(joined))
     split = S.split_positional(labeled) if mode == "positional" else S.split_chronological(labeled)
     return materialized(split.select("ticker", "date", *FEATURES, "target", "split"))
 
