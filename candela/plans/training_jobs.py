@@ -143,8 +143,9 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def split_for_training(spark: SparkSession, tables_dir: str, mode: str = "positional") -> DataFrame:
-    labeled = stored_labeled_rows(spark, tables_dir)
+def split_for_training(spark: SparkSession, tables_dir: str, mode: str = "positional",
+                       labeled: DataFrame | None = None) -> DataFrame:
+    labeled = stored_labeled_rows(spark, tables_dir) if labeled is None else labeled
     split = S.split_positional(labeled) if mode == "positional" else S.split_chronological(labeled)
     return materialized(split.select("ticker", "date", *FEATURES, "target", "split"))
 
@@ -210,9 +211,14 @@ def chronological_model_comparison(spark: SparkSession, tables_dir: str) -> Data
 
 
 def predict_latest_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score each ticker's latest feature row, when complete, with the fitted regression."""
-    split = split_for_training(spark, tables_dir)
+    """Score each ticker's latest feature row, when complete, with the fitted regression.
+
+    The feature rows are written once; the training rows and the latest rows both come
+    from that copy, so the indicator chain runs a single time.
+    """
+    joined = materialized(joined_rows(spark, tables_dir))
+    split = split_for_training(spark, tables_dir, labeled=L.training_set(joined))
     model = ML.fit_logistic_regression(_train(split))
-    latest = I.latest_feature_rows(joined_rows(spark, tables_dir))
+    latest = I.latest_feature_rows(joined)
     complete = L.complete_cases(latest)
     return ML.predict(model, complete, keep=("ticker", "date"))
