@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from candela.functions.columns import finite_or_null
 from candela.schemas import FEATURES
 
+# Column holding the close of the next feature row of the same ticker.
+NEXT_CLOSE = "next_close"
+
 
 def join_features_with_bars(features: DataFrame, bars: DataFrame,
                             bar_columns: tuple[str, ...] = ("open", "high", "low", "close", "volume")) -> DataFrame:
@@ -25,9 +28,6 @@ def join_features_with_bars(features: DataFrame, bars: DataFrame,
     return features.join(right, ["ticker", "date"], "inner")
 
 
-NEXT_CLOSE = "next_close"
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
