@@ -270,3 +270,28 @@ def test_local_trading_day_matches_zoneinfo_across_dst_and_odd_offsets(spark):
     assert len(got) == len(rows)
     for i, ts, z in rows:
         assert got[i] == ts.astimezone(ZoneInfo(z)).date(), (ts, z, got[i])
+
+
+def test_ema_matches_the_recursion_on_random_series_with_gaps(spark):
+    rng = np.random.default_rng(2024)
+    series = {}
+    for t in range(50):
+        n = int(rng.integers(1, 300))
+        closes = (100 + np.cumsum(rng.normal(0, 1, n))).tolist()
+        holes = rng.random(n) < rng.choice([0.0, 0.05, 0.3, 0.8])
+        # Long runs of missing closes, and an occasional zero close.
+        if n > 40 and rng.random() < 0.5:
+            start = int(rng.integers(0, n - 30))
+            holes[start:start + int(rng.integers(5, 30))] = True
+        series[f"R{t:02d}"] = [
+            (None if rng.random() < 0.5 else NAN) if h else (0.0 if rng.random() < 0.01 else c)
+            for c, h in zip(closes, holes)
+        ]
+    rows = [(t, _day(i), x) for t, xs in series.items() for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    spans = (10, 20, 50)
+    got = {(r["ticker"], r["date"]): r for r in I.with_ema(df, spans=spans).collect()}
+    for t, xs in series.items():
+        for span in spans:
+            for i, e in enumerate(ema_by_hand(xs, span)):
+                assert _close(got[(t, _day(i))][f"ema_{span}"], e), (t, i, span)
