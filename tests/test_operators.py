@@ -295,3 +295,34 @@ def test_ema_matches_the_recursion_on_random_series_with_gaps(spark):
         for span in spans:
             for i, e in enumerate(ema_by_hand(xs, span)):
                 assert _close(got[(t, _day(i))][f"ema_{span}"], e), (t, i, span)
+
+
+def test_window_indicators_match_plain_python_on_random_series(spark):
+    rng = np.random.default_rng(7)
+    series = {}
+    for t in range(30):
+        n = int(rng.integers(1, 200))
+        closes = (50 + np.cumsum(rng.normal(0, 1, n))).tolist()
+        holes = rng.random(n) < rng.choice([0.0, 0.02, 0.2])
+        series[f"W{t:02d}"] = [None if h else (0.0 if rng.random() < 0.01 else c) for c, h in zip(closes, holes)]
+    rows = [(t, _day(i), x) for t, xs in series.items() for i, x in enumerate(xs)]
+    got = {(r["ticker"], r["date"]): r for r in I.window_indicators(
+        spark.createDataFrame(rows, "ticker string, date date, close double")).collect()}
+
+    def full_mean(window):
+        return sum(window) / len(window) if not any(_missing(x) for x in window) else None
+
+    for t, xs in series.items():
+        returns, last, prev = [], None, None
+        for x in xs:
+            prev, last = last, (x if not _missing(x) else last)
+            returns.append(None if last is None or prev is None or prev == 0 else last / prev - 1)
+        for i in range(len(xs)):
+            row = got[(t, _day(i))]
+            for n in (10, 20, 50):
+                expected = full_mean(xs[i - n + 1: i + 1]) if i >= n - 1 else None
+                assert _close(row[f"sma_{n}"], expected), (t, i, n)
+            assert _close(row["daily_return"], returns[i]), (t, i)
+            frame = returns[i - 19: i + 1] if i >= 19 else []
+            vol = float(np.std(frame, ddof=1)) if len(frame) == 20 and None not in frame else None
+            assert _close(row["volatility_20"], vol, 1e-7), (t, i)
