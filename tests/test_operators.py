@@ -326,3 +326,41 @@ def test_window_indicators_match_plain_python_on_random_series(spark):
             frame = returns[i - 19: i + 1] if i >= 19 else []
             vol = float(np.std(frame, ddof=1)) if len(frame) == 20 and None not in frame else None
             assert _close(row["volatility_20"], vol, 1e-7), (t, i)
+
+
+def test_daily_bars_from_trades_follow_ties_copies_and_local_days(spark):
+    from zoneinfo import ZoneInfo
+
+    from candela.operators import trades as TR
+
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2024, 5, 2, 14, 0, tzinfo=utc)
+    # Made-up trades: (trade_id, ticker, trade_ts, price, size, received_at).
+    trades = [
+        (1, "AAA", t0, 10.0, 5, t0),
+        (2, "AAA", t0, 11.0, 1, t0),                                      # same instant as 1: open is id 1
+        (3, "AAA", t0 + dt.timedelta(hours=1), 9.0, 2, t0),
+        (4, "AAA", t0 + dt.timedelta(hours=1), 12.0, 3, t0),              # same instant as 3: close is id 4
+        (4, "AAA", t0 + dt.timedelta(hours=1), 12.0, 3, t0 + dt.timedelta(days=2)),  # redelivered copy
+        (5, "AAA", t0 + dt.timedelta(hours=2), None, 7, t0),              # no price: ignored
+        (6, "TKY", dt.datetime(2024, 5, 2, 15, 30, tzinfo=utc), 100.0, 1, t0),  # 00:30 next day in Tokyo
+        (7, "TKY", dt.datetime(2024, 5, 2, 14, 30, tzinfo=utc), 90.0, 1, t0),   # 23:30 in Tokyo
+        (8, "ZZZ", t0, 1.0, 1, t0),                                       # not listed: ignored
+    ]
+    df = spark.createDataFrame(
+        trades, "trade_id bigint, ticker string, trade_ts timestamp, price double, size bigint, received_at timestamp"
+    )
+    listings = spark.createDataFrame([("AAA", 1), ("TKY", 2)], "ticker string, exchange_id bigint")
+    exchanges = spark.createDataFrame([(1, "America/New_York"), (2, "Asia/Tokyo")], "exchange_id bigint, timezone string")
+    bars = TR.daily_bars_from_trades(TR.with_trading_day(df, listings, exchanges))
+    got = {(r["ticker"], r["date"]): (r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in bars.collect()}
+
+    zones = {"AAA": "America/New_York", "TKY": "Asia/Tokyo"}
+    unique = {(i, tk, ts, p, s) for i, tk, ts, p, s, _ in trades if tk in zones and p is not None and s is not None}
+    expected = {}
+    for key in {(tk, ts.astimezone(ZoneInfo(zones[tk])).date()) for _, tk, ts, _, _ in unique}:
+        day = sorted((ts, i, p, s) for i, tk, ts, p, s in unique
+                     if (tk, ts.astimezone(ZoneInfo(zones[tk])).date()) == key)
+        expected[key] = (day[0][2], max(d[2] for d in day), min(d[2] for d in day), day[-1][2], sum(d[3] for d in day))
+    assert got == expected
+    assert got[("AAA", dt.date(2024, 5, 2))] == (10.0, 12.0, 9.0, 12.0, 11)
