@@ -364,3 +364,27 @@ def test_daily_bars_from_trades_follow_ties_copies_and_local_days(spark):
         expected[key] = (day[0][2], max(d[2] for d in day), min(d[2] for d in day), day[-1][2], sum(d[3] for d in day))
     assert got == expected
     assert got[("AAA", dt.date(2024, 5, 2))] == (10.0, 12.0, 9.0, 12.0, 11)
+
+
+def test_splits_match_plain_python_on_random_panels(spark):
+    rng = np.random.default_rng(99)
+    rows = []
+    for t in range(40):
+        days = sorted(set(rng.integers(0, 400, int(rng.integers(1, 60))).tolist()))
+        rows += [(f"T{int(rng.integers(0, 1000)):03d}-{t}", _day(d)) for d in days]
+    labeled = spark.createDataFrame(rows, "ticker string, date date")
+    n = len(rows)
+    cut = math.floor(0.8 * n)
+
+    positional = {(r["ticker"], r["date"]): (r["position"], r["split"]) for r in S.split_positional(labeled).collect()}
+    for pos, key in enumerate(sorted(rows), start=1):
+        assert positional[key] == (pos, "train" if pos <= cut else "test")
+
+    chronological = {(r["ticker"], r["date"]): r["split"] for r in S.split_chronological(labeled).collect()}
+    dates = sorted({d for _, d in rows})
+    cumulative, train_dates = 0, set()
+    for d in dates:
+        cumulative += sum(1 for _, e in rows if e == d)
+        if cumulative <= cut:
+            train_dates.add(d)
+    assert chronological == {k: ("train" if k[1] in train_dates else "test") for k in rows}
