@@ -56,8 +56,8 @@ def fails_navigation(line: Column) -> Column:
 
 
 def fails_boilerplate(line: Column) -> Column:
-    """A stock phrase that is the whole line, or one word said over and over."""
-    return line.rlike(BOILERPLATE) | line.rlike(STUTTER)
+    """A stock phrase that is the whole line, or mostly words said over and over."""
+    return line.rlike(BOILERPLATE) | (_matches(line, STUTTER) * 2 > F.length(line))
 
 
 def line_passes(line: Column) -> Column:
