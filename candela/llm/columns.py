@@ -42,3 +42,8 @@ def word_count(text: Column) -> Column:
 def utf8_size(text: Column) -> Column:
     """Bytes of the text in UTF-8; 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def carried(docs: DataFrame, *needed: str) -> DataFrame:
+    """``needed`` columns beside the whole row as ``_row``, safe from columns added later."""
+    return docs.select(F.struct("*").alias("_row"), *needed)

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from candela.llm.columns import read_corpus
-from candela.llm.near_links import _stored, linked_components
+from candela.llm.near_links import linked_components
+from candela.llm.storage import stored
 from candela.llm.tokens import mixed, shingle_sets
 
 WIDTH = 5
@@ -175,7 +176,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs`` (doc_id, text)."""
     texts = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = _stored(texts.mapInArrow(_set_rows, f"doc_id {id_type}, n_shingles long, key long"), "shingle-sets")
+    sets = stored(texts.mapInArrow(_set_rows, f"doc_id {id_type}, n_shingles long, key long"), "shingle-sets")
     classes = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
 
     def sets_of(keys: DataFrame) -> DataFrame:

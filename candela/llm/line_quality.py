@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.columns import WORD_CHARACTER, bind, read_corpus, words
+from candela.llm.columns import WORD_CHARACTER, bind, carried, read_corpus, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -153,11 +153,11 @@ def judged_documents(docs: DataFrame, text: str = "text", max_loss: float = MAX_
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines, in the input's columns."""
-    columns = docs.columns
-    kept = judged_documents(docs).filter("kept").withColumn("text", F.col("clean_text"))
-    if "n_chars" in columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*columns)
+    kept = judged_documents(carried(docs, "text")).filter("kept")
+    columns = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[columns.get(c, F.col(f"_row.{c}")).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

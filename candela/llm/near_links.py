@@ -15,18 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
-from candela.session import run_dir
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written once to the shared folder and read from there."""
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from candela.llm.storage import stored
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -60,31 +53,39 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(mixed.select("bucket", F.col("top.component").alias("largest")), "bucket")
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The members (bucket, key) of buckets that more than one key is in."""
+    same = Window.partitionBy("bucket")
+    return members.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)}).filter(
+        "low != high"
+    ).select("bucket", "key")
+
+
 def linked_components(members: DataFrame, sets_of, percent: int = 80) -> DataFrame:
     """``node, component`` of all keys similar to another that shares a bucket with them.
 
     ``members`` has ``bucket, key`` (long); ``sets_of(keys)`` gives ``key, items`` for a
     frame of keys. Keys without a link have no row.
     """
-    members = _stored(members.select("bucket", "key").distinct(), "buckets")
+    members = stored(members.select("bucket", "key").distinct(), "buckets")
     hubs = members.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("key").alias("h"), "key"))["key"].alias("a"), F.count(F.lit(1)).alias("n")
     ).filter("n > 1")
-    stars = _stored(
+    stars = stored(
         members.join(hubs, "bucket").filter("key != a").select("a", F.col("key").alias("b")).distinct(), "star-pairs"
     )
     named = stars.select(F.col("a").alias("key")).union(stars.select("b")).distinct()
-    sets = _stored(sets_of(named), "candidate-sets")
-    links = _stored(similar_pairs(stars, sets, percent), "star-links")
+    sets = stored(sets_of(named), "candidate-sets")
+    links = stored(similar_pairs(stars, sets, percent), "star-links")
     components = connected_components(links)
 
-    rest = _stored(_labelled(members, components), "open-buckets")
+    rest = stored(_labelled(members, components), "open-buckets")
     minor = rest.filter("component != largest").select("bucket", F.col("key").alias("a"), F.col("component").alias("ca"))
     other = rest.select("bucket", F.col("key").alias("b"), F.col("component").alias("cb"), "largest")
     across = minor.join(other, "bucket").filter("ca != cb and (cb = largest or a < b)").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     ).distinct()
-    more = _stored(similar_pairs(across, sets, percent), "cross-links")
+    more = stored(similar_pairs(across, sets, percent), "cross-links")
     if more.isEmpty():
         return components
     joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.columns import read_corpus, word_count
+from candela.llm.columns import carried, read_corpus, word_count
 from candela.session import run_dir
 
 WEIGHTS = (5, 2, 1)
@@ -140,8 +140,8 @@ def with_copies(docs: DataFrame, share: float = 1.0, weights: tuple[int, ...] =
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix in the input's columns: each document as often as the mix takes it."""
-    counted = with_copies(docs, **options).filter("copies > 0")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    counted = with_copies(carried(docs, "doc_id", "source", "text"), **options).filter("copies > 0")
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

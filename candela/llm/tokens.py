@@ -38,6 +38,7 @@ def _byte_table(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 WHITE_SPACE_WORDS = _byte_table(b" \t\n\v\f\r")
+LETTER_WORDS = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 @cache
@@ -67,12 +68,14 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, table=WHITE_SPACE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in the block, and where each text's words begin (with the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, table=WHITE_SPACE_WORDS) -> tuple[np.ndarray, ...]:
+    """``(hashes, firsts, start, end)``: the hash and byte span of every word in the block,
+    and the number of words before each text, with the total at the end."""
     inside, codes = table
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), np.zeros(len(offsets), np.int64), none, none
     word = inside[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
@@ -87,7 +90,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, table=WHITE_SPACE_WORDS)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(codes[data] * power[:n], out=total[1:])
     hashes = (total[end] - total[start]) * inverse[start]
-    return mixed(hashes + (end - start).astype(np.uint64)), np.searchsorted(start, offsets)
+    return mixed(hashes + (end - start).astype(np.uint64)), np.searchsorted(start, offsets), start, end
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -108,7 +111,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     without words has none.
     """
     for _, data, offsets in text_blocks(texts):
-        words, firsts = word_hashes(data, offsets)
+        words, firsts, _, _ = word_hashes(data, offsets)
         windows = window_hashes(words, width)
         for a, b in zip(firsts[:-1], firsts[1:]):
             if b - a >= width:
