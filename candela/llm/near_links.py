@@ -2,9 +2,9 @@
 
 Sets that share a bucket may be similar. Comparing all of them with each other would cost
 the square of a bucket, so first every member is compared with one hub of the bucket only.
-In a group of near copies that already joins almost all. Then only members of different
-components in the same bucket are still compared, which settles every remaining candidate
-pair: two sets in one component need no further comparison to be known as connected.
+In a group of near copies that already joins most. Then only members of different
+components that meet in a bucket are still compared, in blocks. That settles every remaining
+candidate: two sets in one component need no further comparison to be known as connected.
 
 Sets are packed arrays of sorted 64-bit hashes; similarity is exact on them.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from candela.llm.components import connected_components
 from candela.llm.storage import stored
 
+BLOCK_SETS = 128  # sets compared at once with as many others
+
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets' intersection is at least ``percent`` of their union."""
@@ -42,6 +44,73 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "items_a", "items_b").mapInArrow(compare, "a long, b long")
 
 
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Intersection size of every set on the left with every one on the right."""
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), [len(s) for s in x])) for x in (left, right)]
+    common = np.intersect1d(np.unique(sides[0][0]), np.unique(sides[1][0]), assume_unique=True)
+    places = []
+    for items, owner in sides:
+        at = np.minimum(np.searchsorted(common, items), max(len(common) - 1, 0))
+        found = common[at] == items if len(common) else np.zeros(len(items), bool)
+        places.append((at[found], owner[found]))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, len(common), 4096):
+        holds = []
+        for (at, owner), n in zip(places, counts.shape):
+            inside = (at >= begin) & (at < begin + 4096)
+            table = np.zeros((n, 4096), np.float32)
+            table[owner[inside], at[inside] - begin] = 1
+            holds.append(table)
+        counts += holds[0] @ holds[1].T
+    return counts
+
+
+def links_between_components(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components (a, b) that a similar pair of open keys connects.
+
+    Components that meet in a bucket form a family. Its keys are dealt into blocks, apart
+    for its largest component and for all others. A block of the others is compared with
+    every block of the family at once, so rows count blocks and not pairs, and the largest
+    component is never compared with itself.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for x, y in zip(batch.column("left"), batch.column("right")):
+                sides = []
+                for block in (x.values, y.values):
+                    items = [np.frombuffer(v.as_buffer(), np.uint64) for v in block.field("items")]
+                    sides.append((items, block.field("component").to_numpy(), np.array([len(v) for v in items])))
+                (a, ca, na), (b, cb, nb) = sides
+                shared = _shared_counts(a, b)
+                similar = 100 * shared >= percent * (na[:, None] + nb[None, :] - shared)
+                i, j = np.nonzero(similar & (ca[:, None] != cb[None, :]))
+                found.append(np.unique(np.column_stack([ca[i], cb[j]]), axis=0))
+            pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    families = connected_components(rest.select(F.col("component").alias("a"), F.col("largest").alias("b")))
+    keys = rest.select("key", "component").distinct().join(
+        families.select(F.col("node").alias("component"), F.col("component").alias("family")), "component"
+    )
+    sizes = keys.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+    tops = sizes.groupBy("family").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("total"))
+    major = F.col("component") == F.col("top.component")
+    count = F.when(major, F.col("top.n")).otherwise(F.col("total") - F.col("top.n"))
+    dealt = keys.join(tops, "family").select(
+        "family", "key", "component", major.alias("major"),
+        F.pmod(F.xxhash64("key"), F.ceil(count / BLOCK_SETS)).alias("part"),
+    )
+    blocks = stored(
+        dealt.join(sets, "key").groupBy("family", "major", "part")
+        .agg(F.collect_list(F.struct("component", "items")).alias("block")), "set-blocks",
+    )
+    others = blocks.filter("not major").select("family", F.col("part").alias("own"), F.col("block").alias("left"))
+    met = others.join(blocks.withColumnRenamed("block", "right"), "family").filter("major or part >= own")
+    return met.select("left", "right").mapInArrow(compare, "a long, b long").distinct()
+
+
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of buckets that still hold several components, with their component."""
     known = components.select(F.col("node").alias("key"), "component")
@@ -80,12 +149,7 @@ def linked_components(members: DataFrame, sets_of, percent: int = 80) -> DataFra
     components = connected_components(links)
 
     rest = stored(_labelled(members, components), "open-buckets")
-    minor = rest.filter("component != largest").select("bucket", F.col("key").alias("a"), F.col("component").alias("ca"))
-    other = rest.select("bucket", F.col("key").alias("b"), F.col("component").alias("cb"), "largest")
-    across = minor.join(other, "bucket").filter("ca != cb and (cb = largest or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
-    more = stored(similar_pairs(across, sets, percent), "cross-links")
+    more = stored(links_between_components(rest, sets, percent), "cross-links")
     if more.isEmpty():
         return components
     joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
