@@ -30,8 +30,8 @@ from candela.llm.storage import stored
 from candela.llm.tokens import WHITE_SPACE_WORDS, mixed, text_blocks, word_hashes
 from candela.llm.word_classes import exchange_classes
 
-SINGLE_WORDS = 1000
-ENDING_GROUPS = 499
+SINGLE_WORDS = 700
+ENDING_GROUPS = 299
 CLASSES = 32
 KNOWN_WORDS = 1 << 17
 SMOOTHING = 0.1
@@ -129,15 +129,34 @@ class ClassModel:
     log_counts: np.ndarray   # log10 of their smoothed counts
 
 
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of at most ``most`` words, the most frequent first.
+
+    The lowest count that still fits is read off a histogram in steps of an eighth of a
+    doubling, so only the words themselves are fetched.
+    """
+    step = F.floor(F.log2("n") * 8).cast("int")
+    histogram = sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1))).collect(), reverse=True)
+    room, lowest = most, None
+    for at, words in histogram:
+        room -= words
+        if room < 0:
+            break
+        lowest = at
+    found = counts.filter(step >= lowest if lowest is not None else F.lit(False)).select("word", "n").toArrow()
+    words, n = found["word"].to_numpy(), found["n"].to_numpy()
+    order = np.lexsort((words, -n))
+    return words[order].view(np.uint64), n[order].astype(np.float64)
+
+
 def trained_model(spark: SparkSession, counts: DataFrame, texts: DataFrame) -> ClassModel:
     """Fit on ``texts``, whose word counts are ``counts`` (word, ending, n)."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word", "n").toPandas()
-    hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64)
+    hashes, n = frequent_words(counts, KNOWN_WORDS)
     units = Units(np.sort(hashes[hashes != END][:SINGLE_WORDS]))
     pairs = texts.mapInArrow(partial(_unit_bigrams, units=units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = pairs.toPandas()
+    found = pairs.toArrow()
     bigrams = np.zeros(Units.count**2)
-    bigrams[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
+    bigrams[found["pair"].to_numpy()] = found["n"].to_numpy()
     bigrams = bigrams.reshape(Units.count, Units.count)
     classes = exchange_classes(bigrams, CLASSES, Units.end)
 
@@ -147,11 +166,11 @@ def trained_model(spark: SparkSession, counts: DataFrame, texts: DataFrame) -> C
     transitions = np.log10((joint + share) / (joint.sum(1, keepdims=True) + 1.0))
     # Words of every class: singles one each, ending groups by the words counted in them.
     single = F.col("word").isin([int(x) for x in units.words.view(np.int64)] + [int(END.view(np.int64))])
-    grouped = counts.filter(~single).groupBy("ending").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    grouped = counts.filter(~single).groupBy("ending").agg(F.count(F.lit(1)).alias("n")).toArrow()
     distinct = np.zeros(Units.count)
     distinct[: len(units.words)] = 1
     distinct[Units.end] = 1
-    distinct[SINGLE_WORDS + grouped["ending"].to_numpy(np.int64)] = grouped["n"].to_numpy(np.float64)
+    distinct[SINGLE_WORDS + grouped["ending"].to_numpy()] = grouped["n"].to_numpy()
     sizes = joint.sum(0) + SMOOTHING * (member.T @ distinct + 1)
     order = np.argsort(hashes)
     return ClassModel(units, classes, transitions, np.log10(sizes), hashes[order], np.log10(n[order] + SMOOTHING))
