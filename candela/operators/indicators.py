@@ -14,7 +14,6 @@ group is bounded by the calendar (one bar per trading day), not by data volume.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,17 +62,6 @@ def with_volatility(bars: DataFrame, returns: str = "daily_return", n: int = VOL
     return bars.select("*", full_window_stddev(returns, n, _by_ticker()).alias(f"volatility_{n}"))
 
 
-def ema_recursive(values: np.ndarray, span: int) -> np.ndarray:
-    """Recursive exponential moving average with missing values (NaN).
-
-    ``a = 2/(span+1)``, ``d = 1-a``. Null before the first present value, equal to it
-    there. At a present value ``x`` after ``k`` missing ones the mean becomes
-    ``(d^(k+1)*prev + a*x) / (d^(k+1) + a)``; at a missing value it repeats ``prev``.
-    This is pandas' ``ewm(span, adjust=False)`` recursion, which runs in compiled code.
-    """
-    return pd.Series(values, dtype="float64").ewm(span=span, adjust=False).mean().to_numpy()
-
-
 def with_ema(bars: DataFrame, value: str = "close", spans=EMA_SPANS,
              partition: str = "ticker", order: str = "date") -> DataFrame:
     """Add ``ema_<span>`` for each span with one grouped map per ticker.

@@ -60,14 +60,6 @@ def label_by_next_close(rows: DataFrame, value: str = "close", name: str = "targ
     return labeled.filter(F.col(NEXT_CLOSE).isNotNull()) if trim else labeled
 
 
-def with_direction_label(joined: DataFrame, value: str = "close", name: str = "target") -> DataFrame:
-    """``target`` = 1 when the next joined row's close (per ticker, date order) is strictly
-    higher, else 0; unchanged prices and each ticker's last row get 0."""
-    w = Window.partitionBy("ticker").orderBy("date")
-    higher = F.lead(value).over(w) > F.col(value)
-    return joined.withColumn(name, F.coalesce(higher, F.lit(False)).cast("int"))
-
-
 def with_direction_label_and_trim(joined: DataFrame, value: str = "close") -> DataFrame:
     """Label and drop each ticker's last row in one Window operator.
 

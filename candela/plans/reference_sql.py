@@ -240,16 +240,16 @@ EVALUATION_REPORT_SQL = TRAINING_FROM_STORED_BARS + _report("model")
 PER_TICKER_METRICS_SQL = TRAINING_FROM_STORED_BARS + _report("ticker")
 
 TRADE_DEDUP_SQL = """
-SELECT trade_id, ticker, trade_ts, price, size, venue, min(received_at) AS received_at
-FROM trades GROUP BY trade_id, ticker, trade_ts, price, size, venue
+SELECT trade_id, ticker, trade_ts, price, size, venue, received_at
+FROM trades QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY received_at) = 1
 """
 
 # Kept trades with their local trading day, one per trade_id.
-TRADE_DAYS_CTE = """
+TRADE_DAYS_CTE = f"""
 trade_days AS (
-  SELECT DISTINCT t.ticker, CAST(timezone(e.timezone, t.trade_ts) AS DATE) AS day,
+  SELECT t.ticker, CAST(timezone(e.timezone, t.trade_ts) AS DATE) AS day,
          t.trade_id, t.trade_ts, t.price, t.size
-  FROM trades t
+  FROM ({TRADE_DEDUP_SQL}) t
   JOIN listings l ON l.ticker = t.ticker
   JOIN exchanges e ON e.exchange_id = l.exchange_id
   WHERE t.price IS NOT NULL AND t.size IS NOT NULL
@@ -267,7 +267,14 @@ GROUP BY ticker, day
 PRICE_HISTORY_SQL = f"WITH {TRADE_DAYS_CTE}" + _BARS_FROM_TRADE_DAYS
 
 # Daily bars over the whole trade feed: every ticker, every day.
-ALL_DAILY_BARS_SQL = f"""WITH {TRADE_DAYS_CTE}
+ALL_DAILY_BARS_SQL = """WITH trade_days AS (
+  SELECT DISTINCT t.ticker, CAST(timezone(e.timezone, t.trade_ts) AS DATE) AS day,
+         t.trade_id, t.trade_ts, t.price, t.size
+  FROM trades t
+  JOIN listings l ON l.ticker = t.ticker
+  JOIN exchanges e ON e.exchange_id = l.exchange_id
+  WHERE t.price IS NOT NULL AND t.size IS NOT NULL
+)
 SELECT ticker, day AS date,
        arg_min(price, (trade_ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (trade_ts, trade_id)) AS close, sum(size)::BIGINT AS volume

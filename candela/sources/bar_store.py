@@ -1,8 +1,7 @@
 """Stored tables: the bar table (``ohlcv``) and the technical feature table.
 
 Parquet is the default store. Rows are sorted by (ticker, date) within each file so
-that parquet row-group statistics let a one-ticker scan skip most of a table. A
-JDBC target can be used instead through ``write_jdbc`` / ``read_jdbc``.
+that parquet row-group statistics let a one-ticker scan skip most of a table.
 
 Appends are plain inserts without conflict handling (a rerun duplicates rows);
 ``mode="overwrite"`` replaces the table. A file-based overwrite deletes the old
@@ -91,19 +90,3 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str:
     if not names:
         raise FileNotFoundError(f"{table_dir} has no published version")
     return f"{table_dir.rstrip('/')}/{max(names)}"
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000,
-               properties: dict[str, str] | None = None) -> None:
-    """Insert rows through JDBC; each partition commits its own batches."""
-    writer = df.write.mode(mode).option("batchsize", batch_size)
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.jdbc(url, table)
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()

@@ -80,7 +80,7 @@ def distinct_months(df: DataFrame, date_col: str = "date") -> list[str]:
     return sorted(r[0] for r in df.select(month_of(date_col).alias(PARTITION)).distinct().collect())
 
 
-def commit_epoch(spark: SparkSession, table_dir: str, epoch_id: int,
+def commit_epoch(spark: SparkSession, table_dir: str, staging: str,
                  merged_partitions: Callable[[], DataFrame], months: list[str] | None = None) -> None:
     """Stage the merged partitions of one epoch, then replace them in the table.
 
@@ -94,7 +94,7 @@ def commit_epoch(spark: SparkSession, table_dir: str, epoch_id: int,
     row is emptied: dynamic partition overwrite only replaces months that receive rows,
     so such a month is overwritten with an empty file instead.
     """
-    staging = f"{table_dir.rstrip('/')}/_staging/epoch={epoch_id}"
+    staging = f"{staging.rstrip('/')}/merged"
     wrote = not exists(spark, f"{staging}/_SUCCESS")
     if wrote:
         merged_partitions().sortWithinPartitions(PARTITION, "ticker", "date").write.mode("overwrite").parquet(

@@ -22,6 +22,8 @@ loses nor doubles rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,25 +36,24 @@ from candela.sources import partitioned_table as PT
 BAR_TABLE_COLUMNS = DAILY_BARS.fieldNames()
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, table_dir: str, epoch_id: int) -> tuple[DataFrame, bool]:
-    """Write rows once below the table's ``_incoming`` folder and read them back.
+def stage_batch(spark: SparkSession, batch: DataFrame, staging: str) -> tuple[DataFrame, str]:
+    """Write rows once to a fresh folder below ``staging`` and read them back.
 
-    The rows are computed a single time (a stateful batch or a recomputation is not
-    re-run for every later use) and a replay of the epoch reuses a complete copy.
-    Returns (rows, written by this call).
+    The rows are computed a single time per attempt. A replayed epoch computes them again,
+    as a stateful batch must, and never picks up what another run left behind.
+    Returns (rows, their folder).
     """
-    incoming = f"{table_dir.rstrip('/')}/_incoming/epoch={epoch_id}"
-    wrote = not PT.exists(spark, f"{incoming}/_SUCCESS")
-    if wrote:
-        batch.write.mode("overwrite").parquet(incoming)
-    return spark.read.schema(batch.schema).parquet(incoming), wrote
+    incoming = f"{staging}/incoming-{uuid.uuid4().hex}"
+    batch.write.parquet(incoming)
+    return spark.read.schema(batch.schema).parquet(incoming), incoming
 
 
-def _drop_incoming(spark: SparkSession, table_dir: str, epoch_id: int) -> None:
-    PT.remove_path(spark, f"{table_dir.rstrip('/')}/_incoming/epoch={epoch_id}")
+def _staging(checkpoint_location: str, epoch_id: int) -> str:
+    """Where one stream stages an epoch; below its checkpoint, so no other stream's copies are there."""
+    return f"{checkpoint_location.rstrip('/')}/staged/epoch-{epoch_id}"
 
 
-def merge_latest_deliveries(spark: SparkSession, deliveries: DataFrame, table_dir: str, epoch_id: int) -> list[str]:
+def merge_latest_deliveries(spark: SparkSession, deliveries: DataFrame, table_dir: str, staging: str) -> list[str]:
     """Upsert bar deliveries: per (ticker, date) the row with the greatest ``loaded_at`` stays.
 
     Reads only the months the deliveries fall in. Returns those months.
@@ -66,11 +67,11 @@ def merge_latest_deliveries(spark: SparkSession, deliveries: DataFrame, table_di
         both = stored.unionByName(deliveries.select(*BAR_TABLE_COLUMNS))
         return PT.with_month(B.latest_bars(both))
 
-    PT.commit_epoch(spark, table_dir, epoch_id, merged)
+    PT.commit_epoch(spark, table_dir, staging, merged)
     return months
 
 
-def replace_keys(spark: SparkSession, rows: DataFrame, table_dir: str, epoch_id: int, schema,
+def replace_keys(spark: SparkSession, rows: DataFrame, table_dir: str, staging: str, schema,
                  keys: tuple[str, ...] = ("ticker", "date")) -> None:
     """Upsert rows that carry the full current value of their key (replace, not combine)."""
     months = PT.distinct_months(rows)
@@ -82,7 +83,7 @@ def replace_keys(spark: SparkSession, rows: DataFrame, table_dir: str, epoch_id:
         kept = stored.join(rows.select(*keys), list(keys), "left_anti")
         return kept.unionByName(PT.with_month(rows.select(*schema.fieldNames())))
 
-    PT.commit_epoch(spark, table_dir, epoch_id, merged)
+    PT.commit_epoch(spark, table_dir, staging, merged)
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -115,52 +116,43 @@ def bar_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, chec
     deliveries = _file_stream(spark, source_dir, DAILY_BARS, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows, wrote = stage_batch(spark, batch, table_dir, epoch_id)
-        merge_latest_deliveries(spark, rows, table_dir, epoch_id)
-        if wrote:
-            _drop_incoming(spark, table_dir, epoch_id)
+        staging = _staging(checkpoint_location, epoch_id)
+        rows, incoming = stage_batch(spark, batch, staging)
+        merge_latest_deliveries(spark, rows, table_dir, staging)
+        PT.remove_path(spark, incoming)
 
     _run(deliveries, handle, checkpoint_location)
     return PT.read_table(spark, table_dir, DAILY_BARS)
 
 
-def streaming_trade_bars(trades: DataFrame, listings: DataFrame, exchanges: DataFrame,
-                         redelivery_horizon: str | None = None) -> DataFrame:
+def streaming_trade_bars(trades: DataFrame, listings: DataFrame, exchanges: DataFrame) -> DataFrame:
     """The streaming plan from trades to daily bars (no sink).
 
     Trades without price or size, or of unlisted tickers, are dropped first (a stateless
-    join with the small static listing tables), then each ``trade_id`` is kept once. By
-    default the deduplication state keeps every trade id seen, which is exact for
-    redeliveries of any delay; the state is spread over the shuffle partitions by trade
-    id. When the feed guarantees that copies arrive within ``redelivery_horizon`` (for
-    example ``"7 days"``) of each other, a watermark on ``received_at`` lets Spark
-    evict older ids. The bar aggregate then keeps one state row per (ticker, day);
-    late trades update the bar of their own day whenever they arrive.
+    join with the small static listing tables), then each ``trade_id`` is kept once. The
+    deduplication state keeps every trade id seen, spread over the shuffle partitions, so
+    copies are recognised after any delay. The bar aggregate keeps one state row per
+    (ticker, day); late trades update the bar of their own day whenever they arrive.
     """
-    kept = TR.with_trading_day(trades, listings, exchanges)
-    if redelivery_horizon:
-        unique = kept.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["trade_id"])
-    else:
-        unique = kept.dropDuplicates(["trade_id"])
-    return TR.bar_aggregate(unique.select("ticker", "day", "trade_id", "trade_ts", "price", "size"))
+    kept = TR.with_trading_day(trades, listings, exchanges).dropDuplicates(["trade_id"])
+    return TR.daily_bars_from_trades(kept.select("ticker", "day", "trade_id", "trade_ts", "price", "size"))
 
 
 def daily_bars_stream(spark: SparkSession, source_dir: str, listings: DataFrame, exchanges: DataFrame,
-                      table_dir: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
-                      redelivery_horizon: str | None = None) -> DataFrame:
+                      table_dir: str, checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Build the daily bar table from trade files arriving in ``source_dir``.
 
     The aggregation runs in update mode: each batch emits the full current bar of every
     (ticker, day) it changed, and the sink replaces those keys in the table.
     """
     trades = _file_stream(spark, source_dir, TRADES, max_files_per_trigger)
-    bars = streaming_trade_bars(trades, listings, exchanges, redelivery_horizon)
+    bars = streaming_trade_bars(trades, listings, exchanges)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows, wrote = stage_batch(spark, batch, table_dir, epoch_id)
-        replace_keys(spark, rows, table_dir, epoch_id, OHLCV)
-        if wrote:
-            _drop_incoming(spark, table_dir, epoch_id)
+        staging = _staging(checkpoint_location, epoch_id)
+        rows, incoming = stage_batch(spark, batch, staging)
+        replace_keys(spark, rows, table_dir, staging, OHLCV)
+        PT.remove_path(spark, incoming)
 
     _run(bars, handle, checkpoint_location, output_mode="update")
     return PT.read_table(spark, table_dir, OHLCV)
@@ -180,7 +172,7 @@ def recompute_features_since(spark: SparkSession, bar_table_dir: str, since: Dat
 
 
 def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: DataFrame, table_dir: str,
-                               epoch_id: int) -> None:
+                               staging: str) -> None:
     """Replace, per affected ticker, every stored feature row dated ``since`` or later by ``fresh``.
 
     Rows that no longer qualify (say a revised close is now missing) are removed. Only
@@ -201,7 +193,7 @@ def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: Dat
         kept = stored.join(since, "ticker", "left").filter(F.col("since").isNull() | (F.col("date") < F.col("since")))
         return kept.drop("since").unionByName(PT.with_month(fresh.select(*TECHNICAL_FEATURES.fieldNames())))
 
-    PT.commit_epoch(spark, table_dir, epoch_id, merged, months)
+    PT.commit_epoch(spark, table_dir, staging, merged, months)
 
 
 def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, feature_table_dir: str,
@@ -210,17 +202,14 @@ def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_di
     deliveries = _file_stream(spark, source_dir, DAILY_BARS, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows, wrote = stage_batch(spark, batch, bar_table_dir, epoch_id)
-        merge_latest_deliveries(spark, rows, bar_table_dir, epoch_id)
+        staging = _staging(checkpoint_location, epoch_id)
+        rows, incoming = stage_batch(spark, batch, staging)
+        merge_latest_deliveries(spark, rows, bar_table_dir, f"{staging}/bars")
         since = rows.groupBy("ticker").agg(F.min("date").alias("since"))
-        fresh, wrote_fresh = stage_batch(
-            spark, recompute_features_since(spark, bar_table_dir, since), feature_table_dir, epoch_id
-        )
-        replace_feature_rows_since(spark, fresh, since, feature_table_dir, epoch_id)
-        if wrote_fresh:
-            _drop_incoming(spark, feature_table_dir, epoch_id)
-        if wrote:
-            _drop_incoming(spark, bar_table_dir, epoch_id)
+        fresh, features = stage_batch(spark, recompute_features_since(spark, bar_table_dir, since), staging)
+        replace_feature_rows_since(spark, fresh, since, feature_table_dir, f"{staging}/features")
+        PT.remove_path(spark, features)
+        PT.remove_path(spark, incoming)
 
     _run(deliveries, handle, checkpoint_location)
     return PT.read_table(spark, feature_table_dir, TECHNICAL_FEATURES)

@@ -352,7 +352,8 @@ def test_daily_bars_from_trades_follow_ties_copies_and_local_days(spark):
     )
     listings = spark.createDataFrame([("AAA", 1), ("TKY", 2)], "ticker string, exchange_id bigint")
     exchanges = spark.createDataFrame([(1, "America/New_York"), (2, "Asia/Tokyo")], "exchange_id bigint, timezone string")
-    bars = TR.daily_bars_from_trades(TR.with_trading_day(df, listings, exchanges))
+    bars = TR.daily_bars_from_trades(TR.with_trading_day(
+        TR.trade_dedup(df.withColumn("venue", F.lit("X"))), listings, exchanges))
     got = {(r["ticker"], r["date"]): (r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in bars.collect()}
 
     zones = {"AAA": "America/New_York", "TKY": "Asia/Tokyo"}
@@ -388,3 +389,19 @@ def test_splits_match_plain_python_on_random_panels(spark):
         if cumulative <= cut:
             train_dates.add(d)
     assert chronological == {k: ("train" if k[1] in train_dates else "test") for k in rows}
+
+
+def test_first_copy_of_a_trade_counts_even_when_copies_differ(spark):
+    """Later copies with another price, size or venue, and a first copy without a price."""
+    from candela.operators import trades as TR
+    from candela.schemas import TRADES
+
+    at = lambda m: dt.datetime(2026, 3, 2, 15, m)
+    rows = [
+        (1, "AAA", at(0), 10.0, 5, "X", at(1)), (1, "AAA", at(0), 11.0, 6, None, at(2)), (1, "AAA", at(0), 10.0, 5, "X", at(1)),
+        (2, "AAA", at(0), None, 5, "X", at(1)), (2, "AAA", at(0), 12.0, 5, "X", at(3)),
+    ]
+    kept = {r["trade_id"]: r for r in TR.trade_dedup(spark.createDataFrame(rows, TRADES)).collect()}
+    assert len(kept) == 2
+    assert (kept[1]["price"], kept[1]["size"], kept[1]["venue"]) == (10.0, 5, "X")
+    assert kept[2]["price"] is None

@@ -114,9 +114,9 @@ def test_replayed_epoch_changes_nothing(spark, scratch):
     loads = _bar_deliveries()
     table = f"{scratch}/bars"
     batch = spark.createDataFrame(loads[0] + loads[4], DAILY_BARS)
-    BS.merge_latest_deliveries(spark, batch, table, epoch_id=0)
+    BS.merge_latest_deliveries(spark, batch, table, staging=f"{scratch}/staged/0")
     once = _frame(PT.read_table(spark, table, DAILY_BARS))
-    BS.merge_latest_deliveries(spark, batch, table, epoch_id=0)
+    BS.merge_latest_deliveries(spark, batch, table, staging=f"{scratch}/staged/0")
     twice = _frame(PT.read_table(spark, table, DAILY_BARS))
     pd.testing.assert_frame_equal(once, twice)
 
@@ -124,7 +124,7 @@ def test_replayed_epoch_changes_nothing(spark, scratch):
 def test_stopped_commit_is_reapplied_from_staging(spark, scratch):
     loads = _bar_deliveries()
     table = f"{scratch}/bars"
-    BS.merge_latest_deliveries(spark, spark.createDataFrame(loads[0], DAILY_BARS), table, epoch_id=0)
+    BS.merge_latest_deliveries(spark, spark.createDataFrame(loads[0], DAILY_BARS), table, staging=f"{scratch}/staged/0")
     batch = spark.createDataFrame(loads[1], DAILY_BARS)
     months = PT.distinct_months(batch)
     staged = PT.with_month(
@@ -132,7 +132,7 @@ def test_stopped_commit_is_reapplied_from_staging(spark, scratch):
     )
     # A run that stopped after staging epoch 1 but before replacing any partition.
     staged.write.parquet(f"{table}/_staging/epoch=1")
-    BS.merge_latest_deliveries(spark, batch, table, epoch_id=1)
+    BS.merge_latest_deliveries(spark, batch, table, staging=f"{scratch}/staged/1")
     expected = _latest_by_pandas(loads[0] + loads[1])
     _assert_same(PT.read_table(spark, table, DAILY_BARS).toPandas(), expected, DAILY_BARS.fieldNames())
 
@@ -236,13 +236,12 @@ def test_incremental_load_keeps_earlier_rows_and_reruns_cleanly(spark, scratch):
     assert (pd.to_datetime(first.date).dt.date < cutoff).all()
 
 
-@pytest.mark.parametrize("horizon", ["30 days"])
-def test_daily_bars_stream_with_a_redelivery_horizon(spark, scratch, horizon):
-    deliveries = _trade_deliveries()
-    listings, exchanges = _zones(spark)
-    source = f"{scratch}/source"
-    _deliver(spark, deliveries, TRADES, source, 0, 3)
-    final = BS.daily_bars_stream(spark, source, listings, exchanges, f"{scratch}/bars", f"{scratch}/checkpoint",
-                                 max_files_per_trigger=1, redelivery_horizon=horizon)
-    expected = _bars_by_pandas([r for d in deliveries for r in d])
-    _assert_same(final.toPandas(), expected, ["ticker", "date", "open", "high", "low", "close", "volume"])
+def test_new_checkpoint_ignores_what_another_stream_staged(spark, scratch):
+    """A stream stopped with a complete staged copy; the next one starts at epoch 0 again."""
+    loads = _bar_deliveries()
+    old, new = spark.createDataFrame(loads[0], DAILY_BARS), spark.createDataFrame(loads[4], DAILY_BARS)
+    old.write.parquet(f"{scratch}/first/staged/epoch-0/merged")
+    new.coalesce(1).write.parquet(f"{scratch}/source")
+    table = BS.bar_upsert_stream(spark, f"{scratch}/source", f"{scratch}/bars", f"{scratch}/second")
+    assert table.select("ticker", "date").distinct().exceptAll(new.select("ticker", "date").distinct()).count() == 0
+    assert table.count() == new.select("ticker", "date").distinct().count()
