@@ -31,19 +31,23 @@ BOILERPLATE = (
     r"|skip to (main )?content|back to top|enable javascript|page \d+ of \d+)\b[^.]{0,60}[.!]?\s*$"
 )
 # A word said four times or more in a row.
-STUTTER = r"(?:^|\s)(\S+)(?:\s+\1){3,}(?:\s|$)"
+STUTTER = r"(?<!\S)(\S++)(?:\s++\1){3,}(?!\S)"
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
+def _count(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
+
+
 def fails_punctuation(line: Column) -> Column:
     """Symbols instead of sentences, an exclamation after every other word, or shouting."""
     size = F.length(line)
-    n_words = F.length(F.regexp_replace(line, r"[^ ]+", "")) + 1
+    n_words = _count(line, " ") + 1
     symbols = _matches(line, r"[#*$%&<>]") * 10 > size
-    exclaimed = _matches(line, "!") * 2 > n_words
+    exclaimed = _count(line, "!") * 2 > n_words
     shouted = (n_words >= 4) & (line == F.upper(line)) & (line != F.lower(line))
     return symbols | ((n_words >= 4) & exclaimed) | shouted
 
@@ -51,7 +55,7 @@ def fails_punctuation(line: Column) -> Column:
 def fails_navigation(line: Column) -> Column:
     """A menu: at least three separators, with no more than three words to each."""
     separators = _matches(line, r"[|»›•]")
-    n_words = F.length(F.regexp_replace(line, r"[^ ]+", "")) + 1
+    n_words = _count(line, " ") + 1
     return (separators >= 3) & (separators * 5 >= n_words)
 
 
@@ -118,10 +122,11 @@ def judged_documents(docs: DataFrame, text: str = "text", max_loss: float = MAX_
         spoken = F.filter(lines, lambda line: line.rlike(WORD_CHARACTER))
         kept = F.filter(lines, lambda line: ~line.rlike(WORD_CHARACTER) | line_passes(line))
         return F.struct(
-            (F.size(spoken) - F.size(F.array_distinct(spoken))).cast("long").alias("n_dup_lines"),
+            bind(spoken, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.length(F.array_join(lines, "")).alias("all_chars"),
-            F.length(F.array_join(kept, "")).alias("kept_chars"),
-            F.array_join(kept, "\n").alias("clean_text"),
+            bind(kept, lambda x: F.struct(
+                F.length(F.array_join(x, "")).alias("chars"), F.array_join(x, "\n").alias("text")
+            )).alias("kept"),
         )
 
     def word_facts(w: Column) -> Column:
@@ -137,7 +142,7 @@ def judged_documents(docs: DataFrame, text: str = "text", max_loss: float = MAX_
         "n_symbols": _matches(body, SYMBOLS).cast("long"),
     })
     n_words, repeated = F.col("_words.n_words"), F.col("_words.n_repeat_words")
-    lost = (F.col("_lines.all_chars") - F.col("_lines.kept_chars")) / F.greatest(F.col("_lines.all_chars"), F.lit(1))
+    lost = (F.col("_lines.all_chars") - F.col("_lines.kept.chars")) / F.greatest(F.col("_lines.all_chars"), F.lit(1))
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     return measured.withColumns({
         "n_words": n_words,
@@ -147,7 +152,7 @@ def judged_documents(docs: DataFrame, text: str = "text", max_loss: float = MAX_
         "lost_share": lost,
         "base_failed": failed,
         "kept": ~failed & (lost <= max_loss),
-        "clean_text": F.col("_lines.clean_text"),
+        "clean_text": F.col("_lines.kept.text"),
     }).drop("_lines", "_words")
 
 
