@@ -6,12 +6,13 @@ In a group of near copies that already joins most. Then only members of differen
 components that meet in a bucket are still compared, in blocks. That settles every remaining
 candidate: two sets in one component need no further comparison to be known as connected.
 
-Sets are packed arrays of sorted 64-bit hashes; similarity is exact on them.
+Sets are packed arrays of sorted 64-bit hashes, or anything smaller that ``unpack`` turns
+into such arrays where they are compared; similarity is exact on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +24,32 @@ from candela.llm.storage import stored
 
 BLOCK_SETS = 128  # sets compared at once with as many others
 
+Unpack = Callable[[pa.Array], list[np.ndarray]]
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def packed_hashes(items: pa.Array) -> list[np.ndarray]:
+    """The sets of a column of packed hashes."""
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in items]
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int, unpack: Unpack = packed_hashes) -> DataFrame:
     """The pairs (a, b) whose sets' intersection is at least ``percent`` of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("items_a"), batch.column("items_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(unpack(batch.column("items_a")), unpack(batch.column("items_b"))):
                 shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda s: sets.select(F.col("key").alias(s), F.col("items").alias(f"items_{s}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").filter(
-        (F.octet_length("items_a") * 100 >= F.octet_length("items_b") * percent)
-        & (F.octet_length("items_b") * 100 >= F.octet_length("items_a") * percent)
-    )
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    if unpack is packed_hashes:  # here the bytes tell the sizes of the sets
+        joined = joined.filter(
+            (F.octet_length("items_a") * 100 >= F.octet_length("items_b") * percent)
+            & (F.octet_length("items_b") * 100 >= F.octet_length("items_a") * percent)
+        )
     return joined.select("a", "b", "items_a", "items_b").mapInArrow(compare, "a long, b long")
 
 
@@ -65,7 +74,7 @@ def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return counts
 
 
-def links_between_components(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_between_components(rest: DataFrame, sets: DataFrame, percent: int, unpack: Unpack = packed_hashes) -> DataFrame:
     """Pairs of components (a, b) that a similar pair of open keys connects.
 
     Components that meet in a bucket form a family. Its keys are dealt into blocks, apart
@@ -80,7 +89,7 @@ def links_between_components(rest: DataFrame, sets: DataFrame, percent: int) ->
             for x, y in zip(batch.column("left"), batch.column("right")):
                 sides = []
                 for block in (x.values, y.values):
-                    items = [np.frombuffer(v.as_buffer(), np.uint64) for v in block.field("items")]
+                    items = unpack(block.field("items"))
                     sides.append((items, block.field("component").to_numpy(), np.array([len(v) for v in items])))
                 (a, ca, na), (b, cb, nb) = sides
                 shared = _shared_counts(a, b)
@@ -130,7 +139,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     ).select("bucket", "key")
 
 
-def linked_components(members: DataFrame, sets_of, percent: int = 80) -> DataFrame:
+def linked_components(members: DataFrame, sets_of, percent: int = 80, unpack: Unpack = packed_hashes) -> DataFrame:
     """``node, component`` of all keys similar to another that shares a bucket with them.
 
     ``members`` has ``bucket, key`` (long); ``sets_of(keys)`` gives ``key, items`` for a
@@ -145,11 +154,11 @@ def linked_components(members: DataFrame, sets_of, percent: int = 80) -> DataFra
     )
     named = stars.select(F.col("a").alias("key")).union(stars.select("b")).distinct()
     sets = stored(sets_of(named), "candidate-sets")
-    links = stored(similar_pairs(stars, sets, percent), "star-links")
+    links = stored(similar_pairs(stars, sets, percent, unpack), "star-links")
     components = connected_components(links)
 
     rest = stored(_labelled(members, components), "open-buckets")
-    more = stored(links_between_components(rest, sets, percent), "cross-links")
+    more = stored(links_between_components(rest, sets, percent, unpack), "cross-links")
     if more.isEmpty():
         return components
     joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
