@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import cleaning as C
 from candela.operators import indicators as I
+from candela.operators.bars import normalize_missing_prices
 from candela.schemas import BAR_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS
 from candela.sources.bar_store import (
     append_bars,
@@ -20,6 +21,7 @@ from candela.sources.bar_store import (
     read_bars,
     read_features,
     rows_per_ticker,
+    stored_report,
 )
 from candela.sources.csv_files import (
     columns_of_layouts,
@@ -78,7 +80,7 @@ def write_clean_files(spark: SparkSession, raw_dir: str, clean_dir: str) -> None
     layouts = header_layouts(lines)
     C.require_date_in_layouts(layouts)
     columns = columns_of_layouts(layouts, known=RAW_COLUMNS)
-    write_text_files_by_ticker(C.clean_file_lines(C.clean_rows(lines, columns)), clean_dir)
+    write_text_files_by_ticker(C.clean_file_lines(C.clean_rows(lines, columns), lines), clean_dir)
 
 
 def clean_bars(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
@@ -94,11 +96,11 @@ def clean_csv_scan(spark: SparkSession, clean_dir: str) -> DataFrame:
 def load_bars(spark: SparkSession, clean_dir: str, bars_path: str, mode: str = "append") -> tuple[DataFrame, DataFrame]:
     """Append every clean row to the bar table in one job, without deduplication.
 
-    Returns (the bar table as stored, rows loaded per ticker in this run).
+    Returns (the bar table as stored, the stored report of rows loaded per ticker in this run).
     """
     rows = read_clean_files(spark, clean_dir).select(*BAR_COLUMNS)
     append_bars(rows, bars_path, mode=mode)
-    return read_bars(spark, bars_path), rows_per_ticker(rows, "ohlcv")
+    return read_bars(spark, bars_path), stored_report(rows_per_ticker(rows, "ohlcv"), bars_path)
 
 
 def reload_bars_overwrite(spark: SparkSession, clean_dir: str, table_dir: str, runs: int = 2) -> DataFrame:
@@ -114,15 +116,15 @@ def reload_bars_overwrite(spark: SparkSession, clean_dir: str, table_dir: str, r
 
 
 def merged_clean_bars(clean: DataFrame) -> DataFrame:
-    """One bar per (ticker, date): the clean row with the smallest raw index."""
+    """One bar per (ticker, date): the clean row with the smallest raw index, NaN prices as null."""
     values = ["open", "high", "low", "close", "volume"]
-    return clean.groupBy("ticker", "date").agg(*[F.min_by(c, "index").alias(c) for c in values])
+    return normalize_missing_prices(clean.groupBy("ticker", "date").agg(*[F.min_by(c, "index").alias(c) for c in values]))
 
 
 def rebuild_all_from_raw(spark: SparkSession, raw_dir: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean, load and compute indicators end to end into fresh tables below ``work_dir``.
 
-    Returns (the stored feature table, rows stored per ticker for both tables).
+    Returns (the stored feature table, the stored report of rows per ticker in both tables).
     """
     clean_dir, bars_path, features_path = (f"{work_dir}/{n}" for n in ("clean", "ohlcv", "technical_features"))
     write_clean_files(spark, raw_dir, clean_dir)
@@ -134,4 +136,4 @@ def rebuild_all_from_raw(spark: SparkSession, raw_dir: str, work_dir: str) -> tu
     counts = rows_per_ticker(read_bars(spark, bars_path), "ohlcv").unionByName(
         rows_per_ticker(stored, "technical_features")
     )
-    return stored, counts
+    return stored, stored_report(counts, features_path)

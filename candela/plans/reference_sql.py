@@ -287,3 +287,22 @@ END_TO_END_FROM_TRADES_SQL = (
     + indicator_ctes("price_bars")
     + f"\nSELECT {FEATURE_COLUMNS} FROM ind WHERE sma_50 IS NOT NULL"
 )
+
+RAW_CSV_ROUNDTRIP_SQL = f"SELECT *, 0.0::DOUBLE AS dividends, 0.0::DOUBLE AS stock_splits FROM ({PRICE_HISTORY_SQL})"
+
+FEATURE_TABLE_APPEND_SQL = f"""
+SELECT ticker, n_rows AS rows_appended, 2 * n_rows AS rows_stored
+FROM ({LOAD_COUNTS_SQL}) WHERE stored_table = 'technical_features'
+"""
+
+_PRESENT = {c: f"CASE WHEN isfinite({{side}}.{c}) THEN {{side}}.{c} END" for c in ("open", "high", "low", "close")}
+_PRESENT["volume"] = "{side}.volume"
+_FILLED = ", ".join(f"coalesce({v.format(side='s')}, {v.format(side='t')}) AS {c}" for c, v in _PRESENT.items())
+_TAKEN = " OR ".join(f"({v.format(side='s')} IS NULL AND {v.format(side='t')} IS NOT NULL)" for v in _PRESENT.values())
+
+# Stored bars with missing days and values filled from the daily bars of the trade feed.
+REPAIR_BARS_SQL = f"""
+SELECT ticker, date, {_FILLED},
+       CASE WHEN s.loaded_at IS NULL THEN 'trades' WHEN {_TAKEN} THEN 'mixed' ELSE 'stored' END AS source
+FROM ({BAR_UPSERT_LATEST_SQL}) s FULL JOIN ({PRICE_HISTORY_SQL}) t USING (ticker, date)
+"""

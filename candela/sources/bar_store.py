@@ -50,6 +50,13 @@ def rows_per_ticker(table: DataFrame, stored_table: str) -> DataFrame:
     )
 
 
+def stored_report(counts: DataFrame, table_path: str) -> DataFrame:
+    """The report of one load, written beside its table and read from there."""
+    folder = f"{table_path.rstrip('/')}-loads/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    counts.write.parquet(folder)
+    return counts.sparkSession.read.schema(counts.schema).parquet(folder)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
