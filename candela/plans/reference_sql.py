@@ -267,14 +267,7 @@ GROUP BY ticker, day
 PRICE_HISTORY_SQL = f"WITH {TRADE_DAYS_CTE}" + _BARS_FROM_TRADE_DAYS
 
 # Daily bars over the whole trade feed: every ticker, every day.
-ALL_DAILY_BARS_SQL = """WITH trade_days AS (
-  SELECT DISTINCT t.ticker, CAST(timezone(e.timezone, t.trade_ts) AS DATE) AS day,
-         t.trade_id, t.trade_ts, t.price, t.size
-  FROM trades t
-  JOIN listings l ON l.ticker = t.ticker
-  JOIN exchanges e ON e.exchange_id = l.exchange_id
-  WHERE t.price IS NOT NULL AND t.size IS NOT NULL
-)
+ALL_DAILY_BARS_SQL = f"WITH {TRADE_DAYS_CTE}" + """
 SELECT ticker, day AS date,
        arg_min(price, (trade_ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (trade_ts, trade_id)) AS close, sum(size)::BIGINT AS volume

@@ -12,8 +12,8 @@ loses nor doubles rows.
   delivery with the greatest ``loaded_at``. The merge compares ``loaded_at``, so a
   delivery that arrives after a newer one does not replace it, in any arrival order.
 - ``daily_bars_stream``: trade feed -> daily bars per ticker and local trading day.
-  Redeliveries are removed by Spark's streaming deduplication on ``trade_id`` and the
-  bars are a stateful streaming aggregation; both states live in the checkpoint.
+  Trades are kept on disk by month, below the checkpoint, and every batch computes
+  the bars of its own tickers and days again, so no state grows in memory.
 - ``technical_features_stream``: bar deliveries -> the merged bar table and the
   technical feature table. A late or revised bar changes its own and later feature
   rows of that ticker; those rows are recomputed and replaced, other tickers' rows and
@@ -26,6 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from candela.operators import bars as B
 from candela.operators import indicators as I
@@ -39,8 +40,8 @@ BAR_TABLE_COLUMNS = DAILY_BARS.fieldNames()
 def stage_batch(spark: SparkSession, batch: DataFrame, staging: str) -> tuple[DataFrame, str]:
     """Write rows once to a fresh folder below ``staging`` and read them back.
 
-    The rows are computed a single time per attempt. A replayed epoch computes them again,
-    as a stateful batch must, and never picks up what another run left behind.
+    The rows are computed a single time per attempt. A replayed epoch computes them again
+    and never picks up what another run left behind.
     Returns (rows, their folder).
     """
     incoming = f"{staging}/incoming-{uuid.uuid4().hex}"
@@ -71,19 +72,16 @@ def merge_latest_deliveries(spark: SparkSession, deliveries: DataFrame, table_di
     return months
 
 
-def replace_keys(spark: SparkSession, rows: DataFrame, table_dir: str, staging: str, schema,
-                 keys: tuple[str, ...] = ("ticker", "date")) -> None:
-    """Upsert rows that carry the full current value of their key (replace, not combine)."""
-    months = PT.distinct_months(rows)
-    if not months:
-        return
+def replace_keys(spark: SparkSession, rows: DataFrame, keys: DataFrame, table_dir: str, staging: str, schema) -> None:
+    """Replace what the table holds for ``keys`` (ticker, date) by ``rows``; a key without a row goes."""
+    months = PT.distinct_months(keys)
 
     def merged() -> DataFrame:
         stored = PT.read_partitions(spark, table_dir, schema, months)
-        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        kept = stored.join(keys, ["ticker", "date"], "left_anti")
         return kept.unionByName(PT.with_month(rows.select(*schema.fieldNames())))
 
-    PT.commit_epoch(spark, table_dir, staging, merged)
+    PT.commit_epoch(spark, table_dir, staging, merged, months)
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -125,36 +123,38 @@ def bar_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, chec
     return PT.read_table(spark, table_dir, DAILY_BARS)
 
 
-def streaming_trade_bars(trades: DataFrame, listings: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """The streaming plan from trades to daily bars (no sink).
-
-    Trades without price or size, or of unlisted tickers, are dropped first (a stateless
-    join with the small static listing tables), then each ``trade_id`` is kept once. The
-    deduplication state keeps every trade id seen, spread over the shuffle partitions, so
-    copies are recognised after any delay. The bar aggregate keeps one state row per
-    (ticker, day); late trades update the bar of their own day whenever they arrive.
-    """
-    kept = TR.with_trading_day(trades, listings, exchanges).dropDuplicates(["trade_id"])
-    return TR.daily_bars_from_trades(kept.select("ticker", "day", "trade_id", "trade_ts", "price", "size"))
-
-
 def daily_bars_stream(spark: SparkSession, source_dir: str, listings: DataFrame, exchanges: DataFrame,
                       table_dir: str, checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Build the daily bar table from trade files arriving in ``source_dir``.
 
-    The aggregation runs in update mode: each batch emits the full current bar of every
-    (ticker, day) it changed, and the sink replaces those keys in the table.
+    Each batch adds its trades to the stream's log, stored by month and sorted by trading
+    day, and computes the bars it touches again from the log's rows of those days. A replayed
+    batch adds its trades a second time, which changes nothing: of a trade id only the
+    earliest received copy counts.
     """
     trades = _file_stream(spark, source_dir, TRADES, max_files_per_trigger)
-    bars = streaming_trade_bars(trades, listings, exchanges)
+    log = f"{checkpoint_location.rstrip('/')}/trades"
+    logged = StructType([*TRADES.fields, StructField("date", DateType()), StructField(PT.PARTITION, StringType())])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staging = _staging(checkpoint_location, epoch_id)
-        rows, incoming = stage_batch(spark, batch, staging)
-        replace_keys(spark, rows, table_dir, staging, OHLCV)
-        PT.remove_path(spark, incoming)
-
-    _run(bars, handle, checkpoint_location, output_mode="update")
+        dated = TR.with_local_day(batch, listings, exchanges).withColumnRenamed("day", "date").filter("date is not null")
+        touched, keys = stage_batch(spark, dated.select("ticker", "date").distinct(), staging)
+        days = [r[0] for r in touched.select("date").distinct().collect()]
+        if days:
+            # Rebalancing splits a busy month over several tasks and files.
+            added = PT.with_month(dated).select(*logged.fieldNames()).hint("rebalance", PT.PARTITION)
+            added.sortWithinPartitions(PT.PARTITION, "date").write.mode("append").partitionBy(PT.PARTITION).parquet(log)
+            months = sorted({day.strftime("%Y-%m") for day in days})
+            known = spark.read.schema(logged).parquet(log).filter(F.col(PT.PARTITION).isin(months) & F.col("date").isin(days))
+            known = known.join(touched, ["ticker", "date"], "left_semi")
+            first = TR.with_trading_day(TR.trade_dedup(known), listings, exchanges)
+            rows, bars = stage_batch(spark, TR.daily_bars_from_trades(first), staging)
+            replace_keys(spark, rows, touched, table_dir, staging, OHLCV)
+            PT.remove_path(spark, bars)
+        PT.remove_path(spark, keys)
+
+    _run(trades, handle, checkpoint_location)
     return PT.read_table(spark, table_dir, OHLCV)
 
 

@@ -245,3 +245,27 @@ def test_new_checkpoint_ignores_what_another_stream_staged(spark, scratch):
     table = BS.bar_upsert_stream(spark, f"{scratch}/source", f"{scratch}/bars", f"{scratch}/second")
     assert table.select("ticker", "date").distinct().exceptAll(new.select("ticker", "date").distinct()).count() == 0
     assert table.count() == new.select("ticker", "date").distinct().count()
+
+
+@pytest.mark.parametrize("step", ["stage_batch", "replace_keys"])
+def test_daily_bars_stream_restarts_after_a_stop(spark, scratch, monkeypatch, step):
+    """The first batch stops right after one of its writes; the next start must make it good."""
+    deliveries = _trade_deliveries()
+    listings, exchanges = _zones(spark)
+    _deliver(spark, deliveries, TRADES, f"{scratch}/source", 0, len(deliveries))
+    run = lambda: BS.daily_bars_stream(spark, f"{scratch}/source", listings, exchanges, f"{scratch}/bars", f"{scratch}/checkpoint")
+    whole, calls = getattr(BS, step), []
+
+    def stopping(*args):
+        done = whole(*args)
+        calls.append(step)
+        if len(calls) == (2 if step == "stage_batch" else 1):  # the second staging follows the log's write
+            raise RuntimeError("stopped")
+        return done
+
+    monkeypatch.setattr(BS, step, stopping)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.undo()
+    expected = _bars_by_pandas([r for d in deliveries for r in d])
+    _assert_same(run().toPandas(), expected, ["ticker", "date", "open", "high", "low", "close", "volume"])
