@@ -2,7 +2,7 @@
 
 Starting from classes by frequency, every unit in turn moves to the class that raises the
 likelihood of the observed unit bigrams most, until a sweep moves few. The input is a matrix
-of bounded size, so this runs in memory; the counts in it come from the whole corpus.
+of bounded size, so this runs in memory; it gives the classes that all words start from.
 """
 
 from __future__ import annotations

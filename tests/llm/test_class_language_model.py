@@ -38,10 +38,10 @@ def check(scored, rows):
         assert r["score"] < 0 and r["perplexity"] >= 1
 
 
-@pytest.mark.parametrize("known", [lm.KNOWN_WORDS, 300])
-def test_counts_and_held_out_quality(spark, monkeypatch, known):
-    """Also with few broadcast words, so that most counts come from the join."""
-    monkeypatch.setattr(lm, "KNOWN_WORDS", known)
+@pytest.mark.parametrize("size", [lm.CHUNK_TOKENS, 5000])
+def test_counts_and_held_out_quality(spark, monkeypatch, size):
+    """Also with small chunks, so that most counts are added up over many of them."""
+    monkeypatch.setattr(lm, "CHUNK_TOKENS", size)
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path)
     scored = lm.scored_documents(docs).collect()
@@ -68,14 +68,29 @@ def test_exchange_finds_planted_classes():
     assert classes[20] == 0 and len(set(classes[:10])) == 1 and len(set(classes[10:20])) == 1 and classes[0] != classes[10]
 
 
+def test_rare_words_get_classes_of_their_own(spark):
+    """Made-up texts take words from two lists in turn. Most words are rare and all end
+    alike, so only their neighbours tell the lists apart; knowing the list halves the choice."""
+    rng = np.random.default_rng(0)
+    weights = 1 / (np.arange(3000) + 300)
+    picks = rng.choice(3000, (1500, 60), p=weights / weights.sum())
+    rows = [(i, " ".join(f"{'ab'[k % 2]}{w}xyz" for k, w in enumerate(p))) for i, p in enumerate(picks.tolist())]
+    scored = lm.scored_documents(spark.createDataFrame(rows, "doc_id long, text string")).filter("held_out").collect()
+    gain = sum(r["score"] - r["base_score"] for r in scored) / sum(r["n_tokens"] for r in scored)
+    assert gain > 2 / 3 * math.log10(2)
+
+
 def test_probabilities_sum_to_one(spark):
     """Over all words and one unseen word in each class, after any class."""
-    docs = spark.createDataFrame([(i, "a b c a b d e a") for i in range(1, 9)], "doc_id long, text string")
-    texts = docs.select("text")
-    counts = texts.mapInArrow(lm._word_counts, "word long, ending int, n long").groupBy("word").agg({"ending": "min", "n": "sum"}).toDF("word", "ending", "n")
-    model = lm.trained_model(spark, counts, texts)
-    assert np.allclose((10.0 ** model.transitions).sum(1), 1.0)
-    classes = model.classes[model.units.of(model.words, np.zeros(len(model.words), np.int64))]
-    for c in set(classes):
-        inside = (10.0 ** (model.log_counts[classes == c] - model.emission[c])).sum()
-        assert inside + 10.0 ** (math.log10(lm.SMOOTHING) - model.emission[c]) == pytest.approx(1.0)
+    rows = [(i, "a b c a b d e a") for i in range(1, 9)]
+    tagged, distinct, _ = lm.tagged_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    transitions, sizes = lm.class_probabilities(lm.class_bigrams(tagged), distinct)
+    assert np.allclose((10.0**transitions).sum(1), 1.0)
+    counts, classes = Counter(), {}
+    for r in tagged.filter("not held_out").collect():
+        tokens = [*plain.words(rows[r["doc_id"] - 1][1]), None]
+        counts.update(tokens)
+        classes.update(zip(tokens, r["classes"]))
+    for c in set(classes.values()):
+        inside = sum(10.0 ** (math.log10(counts[w] + lm.SMOOTHING) - sizes[c]) for w in classes if classes[w] == c)
+        assert inside + 10.0 ** (math.log10(lm.SMOOTHING) - sizes[c]) == pytest.approx(1.0)
