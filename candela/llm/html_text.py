@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from html import unescape
 
@@ -39,21 +40,51 @@ INLINE = frozenset(
     " sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("article aside div footer form header main nav section ul ol table dialog button fieldset".split())
-APART = frozenset("aside footer form nav dialog button fieldset".split())
+APART = frozenset("aside footer nav dialog button fieldset".split())
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_APART_NAME = (
+    r"(?:ads?|advert[^\W_]*|banner|sponsor[^\W_]*|promo[^\W_]*|side-?bar|menu|nav[^\W_]*|foot(?:er)?|masthead|comments?|replies|disqus|cookies?"
+    r"|consent|notice|alert|pop-?up|modal|share|social|related|recommend[^\W_]*|newsletter|subscribe|breadcrumbs?|pagination"
+    r"|complementary|contentinfo|search)"
+)
+# A whole name such as "sidebar", "cookie-notice" or "site-footer", but not "has-sidebar".
 APART_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|foot(?:er)?"""
-    r"""|masthead|comments?|replies|disqus|cookies?|consent|notice|alert|pop-?up|modal|share|social|related|recommend\w*"""
-    r"""|newsletter|subscribe|breadcrumbs?|pagination|complementary|contentinfo|search)\b|\bhidden\b|display:\s*none""",
-    re.I,
+    rf"(?:(?:site|page)[-_])?{_APART_NAME}(?:[-_]{_APART_NAME})*(?:[-_](?:area|box|buttons|form|links|list|posts|section))?", re.I
 )
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 FEATURES = ("words", "link density", "words before", "link density before", "words after", "link density after",
             "in an article", "set apart")
 
 
+def hidden_and_named(attributes: str) -> tuple[bool, bool]:
+    """Is the element hidden, and does its class, id or role name something beside the text?"""
+    hidden = named = False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        hidden = hidden or name == "hidden" or (name == "style" and bool(HIDDEN_STYLE.search(value)))
+        named = named or (name in ("class", "id", "role") and any(map(APART_NAMES.fullmatch, value.split())))
+    return hidden, named
+
+
+@dataclass
+class Container:
+    """An open element; ``apart`` holds whatever it encloses, ``named`` only without the article."""
+
+    name: str
+    apart: bool
+    named: bool
+
+
 def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
-    """``(text, words, words in links, in an article, set apart)`` of every block with text."""
-    blocks, open_tags = [], []
+    """``(text, words, words in links, in an article, set apart)`` of every block with text.
+
+    A form or a telling name does not set apart an article or main element, nor what encloses
+    the page's first one. Later articles in such a place are comments or teasers.
+    """
+    blocks: list[tuple] = []
+    open_tags: list[Container] = []
+    article_seen = False
     parts: list[str] = []
     linked = link_depth = at = 0
 
@@ -61,8 +92,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            apart = any(x[1] for x in open_tags)
-            blocks.append((text, text.count(" ") + 1, linked, any(x[0] in ("article", "main") for x in open_tags), apart))
+            blocks.append((text, text.count(" ") + 1, linked, any(x.name in ("article", "main") for x in open_tags), tuple(open_tags)))
         parts.clear()
         linked = 0
 
@@ -90,15 +120,22 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
         if name not in CONTAINERS:
             continue
         if not closing:
-            inside = any(x[0] in ("article", "main") for x in open_tags)
-            apart = name in APART or (name == "header" and not inside) or bool(tag[4] and APART_NAMES.search(tag[4]))
-            open_tags.append((name, apart))
-        elif any(x[0] == name for x in open_tags):
-            while open_tags.pop()[0] != name:
+            inside = any(x.name in ("article", "main") for x in open_tags)
+            hidden, named = hidden_and_named(tag[4]) if tag[4] else (False, False)
+            if name in ("article", "main"):
+                named = False
+                if not article_seen and not hidden and not any(x.apart for x in open_tags):
+                    article_seen = True
+                    for x in open_tags:
+                        x.named = False
+            apart = hidden or name in APART or (name == "header" and not inside)
+            open_tags.append(Container(name, apart, named or name == "form"))
+        elif any(x.name == name for x in open_tags):
+            while open_tags.pop().name != name:
                 pass
     add(html[at:])
     close_block()
-    return blocks
+    return [(*b[:4], any(x.apart or x.named for x in b[4])) for b in blocks]
 
 
 def block_features(blocks: list[tuple]) -> np.ndarray:

@@ -34,6 +34,25 @@ def test_made_up_pages(tree, page, text):
     assert html_text.main_text(page, tree) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="has-sidebar">{}</main>', '<article class="post comments-open">{}</article>',
+    '<div style="overflow:hidden"><article>{}</article></div>', '<div class="page modal"><article>{}</article></div>',
+    '<form id=all><main>{}</main></form>', '<article><div data-state="menu hidden">{}</div></article>',
+])
+def test_wrappers_keep_their_article(tree, page):
+    text = f"<h1>Title</h1><p>{LONG}</p><p>Short end.</p>"
+    after = "<footer>All rights reserved</footer>"
+    assert html_text.main_text(page.format(text) + after, tree) == f"Title\n{LONG.strip()}\nShort end."
+
+
+@pytest.mark.parametrize("tag", [
+    "div hidden", "div style='color:red; display: none'", "div class='box site-footer'", "div id=cookie-notice", "section class=comments",
+])
+def test_hidden_and_named_parts_are_left_out(tree, tag):
+    part = f"<{tag}><article><p>{LONG}</p></article></{tag.split()[0]}>"
+    assert html_text.main_text(f"<article><p>Text of the page.</p></article>{part}<footer>End</footer>", tree) == "Text of the page."
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_all_pages_give_their_article(spark, folder):
     """The stored pages mark their article, so its text is known without the classifier."""
