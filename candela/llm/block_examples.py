@@ -35,6 +35,11 @@ LABELLED_PAGES = [
     NAV + [("<article><h1>{4}</h1>", True), ("<p>{20}</p>", True), ("<p>{3}", True)],
     [("<article><p>{2}</p></article>", True)],
     [("<main><h1>{2}</h1>", True), ("<p>{11}</p></main>", True)],
+    NAV + [("<article><p>{1}</p></article>", True)],
+    NAV + [("<article><p>{30}</p></article>", True)],
+    NAV + [("<main><p>{120}</p></main>", True)],
+    [("<article><h1>{5}</h1>", True), ("<p>{40}</p>", True), ("<p><a href=/l>{6}</a></p>", True), ("<p>{25}</p></article>", True)],
+    [("<article><p>{50}</p>", True), ("<p><a href=/l>{3}</a></p>", True), ("<p>{2}", True)],
 ]
 
 

@@ -45,6 +45,17 @@ def test_wrappers_keep_their_article(tree, page):
     assert html_text.main_text(page.format(text) + after, tree) == f"Title\n{LONG.strip()}\nShort end."
 
 
+@pytest.mark.parametrize("words", [1, 2, 5, 12, 40, 150])
+@pytest.mark.parametrize("start, text", [
+    ("<nav><a href=/>Home</a></nav><article>", ""), ("<nav><ul><li><a href=/>Home page</a></li></ul></nav><main>", ""),
+    (f"<article><p>{LONG}</p><p><a href=/more>Read this too</a></p>", f"{LONG.strip()}\nRead this too\n"),
+])
+def test_last_paragraph_after_links_is_kept(tree, start, text, words):
+    """Pages that end with their article, without a footer."""
+    last = " ".join(["last"] * words)
+    assert html_text.main_text(f"{start}<p>{last}</p>", tree) == text + last
+
+
 @pytest.mark.parametrize("tag", [
     "div hidden", "div style='color:red; display: none'", "div class='box site-footer'", "div id=cookie-notice", "section class=comments",
 ])
