@@ -17,6 +17,7 @@ pass through; ``slot``, ``shard`` and ``size`` replace input columns of those na
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,16 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     return stored.filter(F.col("version") == F.lit(version))
 
 
+def stored_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest map in ``folder``, or None if it holds none yet."""
+    try:
+        return load_map(spark, folder)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def placed_records(records: DataFrame, slot_map: DataFrame, key: str = "doc_id", text: str = "text",
                    slots: int = SLOTS) -> DataFrame:
     """Every record with its ``size``, ``slot`` and ``shard``."""
@@ -111,10 +122,11 @@ def placed_records(records: DataFrame, slot_map: DataFrame, key: str = "doc_id",
 
 def sharded_documents(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
                       folder: str | None = None) -> DataFrame:
-    """Place all documents under a new map, stored in ``folder`` (default: a fresh one)."""
+    """Place all documents under a new version of the map in ``folder`` (default: a fresh one)."""
     spark = docs.sparkSession
+    current = stored_map(spark, folder) if folder else None
     folder = folder or run_dir(spark, "slot-map")
-    save_map(rebalanced(slot_sizes(docs, slots=slots), shards), folder)
+    save_map(rebalanced(slot_sizes(docs, slots=slots), shards, current), folder)
     return placed_records(docs, load_map(spark, folder), slots=slots)
 
 

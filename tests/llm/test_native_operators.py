@@ -65,6 +65,14 @@ def test_shards_and_map_versions(spark, docs, scratch):
     assert slot_sharding.sharded_documents(docs).count() == 2 * len(TEXTS)
 
 
+def test_second_call_on_a_folder_rebalances_its_map(spark, docs, scratch):
+    for folder in (scratch, f"{scratch}/new"):
+        for version in (1, 2):
+            placed = slot_sharding.sharded_documents(docs, shards=4, folder=folder)
+            assert placed.count() == docs.count()
+            assert slot_sharding.load_map(spark, folder).first()["version"] == version
+
+
 def test_mix_follows_targets(spark):
     rows = [(i, "w " * (i % 9), s) for s, n in (("a", 30), ("b", 900), ("c", 300), (None, 200)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
