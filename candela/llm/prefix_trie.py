@@ -131,7 +131,8 @@ def prefix_nodes(conversations: DataFrame) -> DataFrame:
     members = stored(sequence_members(conversations), "trie-members")
     paths = stored(weighted_paths(members), "trie-paths")
     rank = F.struct(F.col("first").isNotNull().alias("known"), "first", *SEQUENCE)
-    owners = paths.groupBy(NODE).agg(F.min(rank).alias("owner"))
+    # Stored, so that the join reads plain exchanges, whose hot keys Spark can split.
+    owners = stored(paths.groupBy(NODE).agg(F.min(rank).alias("owner")), "trie-owners")
     leaves = leaf_sequences(paths).withColumn("leaf", F.lit(1))
     known = paths.join(owners, NODE).join(leaves, SEQUENCE, "left").withColumn("owned", (rank == F.col("owner")).cast("int"))
 
