@@ -21,6 +21,7 @@ than those named are ignored.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,9 @@ from candela.llm.columns import read_corpus
 
 END_ID = 0
 POOL = 4096
-ENCODED_CHARS = 1 << 20
+
+# How byte-level vocabularies of this kind split a text before merging.
+WORD_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("loss_tokens", pa.int64()),
@@ -158,37 +162,22 @@ def cut(example: Example, limits: Limits) -> Iterator[Piece]:
 
 
 @cache
-def _tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-    from tokenizers import Tokenizer
-
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
-
-
-def encoded(texts: list[str | None], tokenizer) -> Iterator[np.ndarray]:
-    """The ids of every text, in order; texts are encoded some at a time to bound memory."""
-    start = 0
-    while start < len(texts):
-        stop, chars = start, 0
-        while stop < len(texts) and (stop == start or chars < ENCODED_CHARS):
-            chars += len(texts[stop] or "")
-            stop += 1
-        for found in tokenizer.encode_batch_fast([text or "" for text in texts[start:stop]], add_special_tokens=False):
-            yield np.array(found.ids, "<u4")
-        start = stop
+def _encoding(path: str) -> tiktoken.Encoding:
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
-def packed_examples(examples: DataFrame, tokenizer_file: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def packed_examples(examples: DataFrame, rank_file: str | None = None, limits: Limits = Limits()) -> DataFrame:
     """Pieces of all examples ``doc_id, prompt, text`` with their place in a sequence.
 
     ``ids`` are little-endian unsigned 32-bit ids, ``start`` the example's ids before the piece
-    and ``doc_tokens`` all of its ids. ``tokenizer_file`` must be readable by executors; by
-    default it is ``byte_bpe_50k.json`` in the folder that their ``TOKENIZER_DIR`` names.
+    and ``doc_tokens`` all of its ids. ``rank_file`` holds a byte-level vocabulary's tokens by
+    rank and must be readable by executors; by default it is ``byte_bpe_50k.tiktoken`` in the
+    folder that their ``TOKENIZER_DIR`` names.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encoding = _encoding(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         pool, end = Pool(limits), np.array([END_ID], "<u4")
         sequence_id = TaskContext.get().partitionId() << 33
 
@@ -210,7 +199,8 @@ def packed_examples(examples: DataFrame, tokenizer_file: str | None = None, limi
         for batch in batches:
             doc_ids, prompts, texts = (column.to_pylist() for column in batch.columns)
             full, waiting = [], []
-            for doc_id, prompt, ids in zip(doc_ids, encoded(prompts, tokenizer), encoded(texts, tokenizer)):
+            for doc_id, *said in zip(doc_ids, prompts, texts):
+                prompt, ids = (np.array(encoding.encode_ordinary(text or ""), "<u4") for text in said)
                 for piece in cut(Example(doc_id, np.concatenate([prompt, ids, end]), len(prompt)), limits):
                     (full if piece[2] - piece[1] == limits.tokens else waiting).append(piece)
                 if len(full) + len(waiting) >= POOL // 2:

@@ -18,6 +18,7 @@ SCHEMA = "doc_id long, prompt string, text string, length string"
 
 @pytest.fixture(scope="module")
 def tokenizer():
+    """Another library with the same vocabulary, whose ids must be equal."""
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found.encode_special_tokens = True
     return found
