@@ -42,7 +42,7 @@ from candela.llm.tokens import LETTER_WORDS, mixed, text_blocks, word_hashes
 BLOCK_BYTES, BLOCK_DOCUMENTS = 8 << 20, 4096
 ROWS_PER_ENTRY, MOST_ROWS = 8, 1 << 21
 QUERY_TERMS = 500_000  # terms of all items in a query block, held by the driver and every task
-CHUNK_TERMS = 1024  # terms whose presence in a block of documents is unpacked at once
+CHUNK_TERMS = 512  # terms whose presence in a block of documents is unpacked at once
 MERGE_GROUPS = 256
 
 INDEX_SCHEMA = (
