@@ -30,8 +30,8 @@ BOILERPLATE = (
     r"|privacy policy|click here|read more|share (this|on)|subscribe( now| to)|sign (in|up)|log ?in"
     r"|skip to (main )?content|back to top|enable javascript|page \d+ of \d+)\b[^.]{0,60}[.!]?\s*$"
 )
-# A word said four times or more in a row.
-STUTTER = r"(?<!\S)(\S++)(?:\s++\1){3,}(?!\S)"
+# A word said four times in a row. Java's matcher nests once per repetition, so none is open-ended.
+STUTTER = r"(?<!\S)(\S++)\s++\1\s++\1\s++\1(?!\S)"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -59,9 +59,34 @@ def fails_navigation(line: Column) -> Column:
     return (separators >= 3) & (separators * 5 >= n_words)
 
 
+def stuttered_characters(line: Column) -> Column:
+    """Characters in runs of at least four equal words, white space between them included."""
+    def runs(pieces: Column) -> Column:  # words with the white space behind them
+        def closed(run: Column) -> Column:
+            return run["total"] + F.when(run["n"] >= 4, run["size"] - run["gap"]).otherwise(0)
+
+        def add(run: Column, piece: Column) -> Column:
+            goes_on = piece["word"] == run["word"]
+            return F.struct(
+                piece["word"].alias("word"), F.when(goes_on, run["n"] + 1).otherwise(1).alias("n"),
+                (F.when(goes_on, run["size"]).otherwise(0) + piece["size"]).alias("size"),
+                (piece["size"] - F.length(piece["word"])).alias("gap"),
+                F.when(goes_on, run["total"]).otherwise(closed(run)).alias("total"),
+            )
+
+        none = F.lit(0)
+        start = F.struct(F.lit("").alias("word"), none.alias("n"), none.alias("size"), none.alias("gap"), none.alias("total"))
+        return F.aggregate(pieces, start, add, closed)
+
+    pieces = F.transform(F.split(line, r"(?<=\s)(?=\S)"), lambda piece: F.struct(
+        F.regexp_replace(piece, r"\s++$", "").alias("word"), F.length(piece).alias("size")
+    ))
+    return F.when(line.rlike(STUTTER), bind(pieces, runs)).otherwise(0)
+
+
 def fails_boilerplate(line: Column) -> Column:
     """A stock phrase that is the whole line, or mostly words said over and over."""
-    return line.rlike(BOILERPLATE) | (_matches(line, STUTTER) * 2 > F.length(line))
+    return line.rlike(BOILERPLATE) | (stuttered_characters(line) * 2 > F.length(line))
 
 
 def line_passes(line: Column) -> Column:

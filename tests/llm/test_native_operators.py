@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -108,3 +110,22 @@ def test_typed_parts_become_placeholders(spark):
     assert "See <|image 1|> and \\l<|audio 2|>" in r["formatted"]
     assert [tuple(a) for a in r["attachments"]] == [("image", "a.png"), ("audio", "b.wav")]
     assert r["expanded_tokens"] == 2 * 256 + 10 * 25
+
+
+def test_words_said_over_and_over(spark):
+    """Invented lines with repeated words, against one pattern for the whole run."""
+    draw = random.Random(4)
+    run = re.compile(r"(?<!\S)(\S++)(?:\s++\1){3,}(?!\S)")
+    line = lambda: "".join(draw.choice(["ha", "ha", "hah", "o"]) + draw.choice([" ", " ", "  ", "\t"]) for _ in range(draw.randrange(14)))
+    lines = [line().strip(" ") if i % 2 else line() for i in range(3000)] + [" ha ha ha ha", "ha ha ha haha", ""]
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        "line", line_quality.stuttered_characters(F.col("line")).alias("n")
+    ).collect()
+    assert [r["n"] for r in found] == [sum(len(m.group()) for m in run.finditer(r["line"])) for r in found]
+
+
+def test_a_word_repeated_200000_times_is_judged(spark):
+    prose = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, "ha " * 200_000), (2, prose + "\n" + "ha " * 20)], "doc_id long, text string")
+    assert {r["doc_id"]: r["kept"] for r in line_quality.judged_documents(docs).collect()} == {1: False, 2: True}
+    assert [r["text"] for r in line_quality.clean_documents(docs).collect()] == [prose]
