@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from candela.llm.columns import read_corpus
+from candela.llm.columns import carried, read_corpus
 from candela.llm.near_links import linked_components
 from candela.llm.storage import stored
 from candela.llm.tokens import mixed, shingle_sets
@@ -69,15 +69,15 @@ def allowed_missing(size: int, level: int) -> int:
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, n_shingles, key`` of every row."""
+    """``doc_id, text_hash, n_shingles, key`` of every row."""
     for batch in batches:
         keys, sizes = [], []
         for items in shingle_sets(batch.column("text"), WIDTH):
             keys.append(set_key(items))
             sizes.append(len(items))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-            ["doc_id", "n_shingles", "key"],
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+            ["doc_id", "text_hash", "n_shingles", "key"],
         )
 
 
@@ -172,22 +172,36 @@ def candidate_buckets(texts: DataFrame) -> DataFrame:
     return by_set.mapInArrow(_signature_rows, "bucket long, key long")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``docs`` (doc_id, text)."""
-    texts = docs.select("doc_id", "text")
+def _shingle_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, key`` of every row, stored."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_set_rows, f"doc_id {id_type}, n_shingles long, key long"), "shingle-sets")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return stored(
+        texts.mapInArrow(_set_rows, f"doc_id {id_type}, text_hash long, n_shingles long, key long"), "shingle-sets"
+    )
+
+
+def _set_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key, first_id, component`` of every distinct set that is not empty."""
+    texts = docs.select("doc_id", "text")
     classes = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
 
     def sets_of(keys: DataFrame) -> DataFrame:
         owners = classes.join(keys, "key").select(F.col("first_id").alias("doc_id"))
-        packed = texts.join(owners, "doc_id", "left_semi").select("text").mapInArrow(_packed_sets, "key long, items binary")
+        named = texts.join(owners, "doc_id", "left_semi").unionByName(texts.filter("doc_id is null"))
+        packed = named.select("text").mapInArrow(_packed_sets, "key long, items binary")
         return packed.join(keys, "key", "left_semi").dropDuplicates(["key"])
 
     found = linked_components(candidate_buckets(texts), sets_of, PERCENT)
-    grouped = classes.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
+    return classes.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row of ``docs`` (doc_id, text)."""
+    sets = _shingle_sets(docs)
+    grouped = _set_components(docs, sets)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("key", "component_id")
     return sets.join(named, "key", "left").select(
@@ -198,13 +212,19 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id, in all its columns.
 
-    Rows without an id are kept, and of rows that repeat both id and text, one is.
+    A row is known by its id and text, so of rows that share an id only copies go. Rows
+    without an id come last in their component; texts without words are all kept, but of
+    rows that repeat both id and text, one is.
     """
-    groups = near_duplicate_components(docs)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    numbered = rest.filter("doc_id is not null").dropDuplicates(["doc_id", "_text"])
-    return numbered.unionByName(rest.filter("doc_id is null")).select(*docs.columns)
+    sets = _shingle_sets(docs)
+    members = sets.join(_set_components(docs, sets).select("key", "component"), "key")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = members.groupBy("component").agg(F.min(row).alias("row")).select("row.*")
+    wordless = sets.filter("n_shingles = 0").select(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    chosen = kept.unionByName(wordless).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    rows = carried(docs, "doc_id", "text").select("_row", "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["_id"]) & (rows["text_hash"] == chosen["_hash"]), "left_semi")
+    return found.dropDuplicates(["doc_id", "text_hash"]).select("_row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,6 +60,26 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(r["doc_id"] for r in kept) == [1, 3]
 
 
+# Invented texts: two unlike ones, and a near copy of the second.
+FIRST, SECOND = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+NEAR_SECOND = SECOND + " end"
+
+
+def test_rows_that_share_an_id_go_only_as_copies(spark):
+    rows = [(1, FIRST), (2, FIRST), (2, SECOND), (3, NEAR_SECOND), (None, FIRST), (None, "alone"), (5, None), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, text_hash string")
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, FIRST), (2, SECOND), (None, "alone"), (5, None), (6, "")], key=str)
+
+
+def test_texts_without_an_id_are_compared(spark):
+    rows = [(None, SECOND), (None, SECOND), (7, NEAR_SECOND), (8, FIRST)]
+    found = jaccard_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.component_id) for r in found) == [("7", 7), ("8", 8), ("None", 7), ("None", 7)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_all_pairs_on_tables(spark, folder):
     import os
