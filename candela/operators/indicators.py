@@ -8,20 +8,20 @@ Plan shape: one hash exchange on ``ticker`` and one sort on (ticker, date) feed
 simple moving averages, the carried-forward close and the return (one Window
 operator), then the volatility (a second Window operator on the same ordering, no
 new exchange or sort), then the exponential moving averages, whose recursion has no
-window-frame form, as one grouped map that reuses the same partitioning. A ticker's
-group is bounded by the calendar (one bar per trading day), not by data volume.
+window-frame form, as a fold over each ticker's bars that reuses the same partitioning. A
+ticker's series is bounded by the calendar (one bar per trading day), not by data volume.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from candela.functions.columns import safe_ratio_minus_one
+from candela.functions.columns import finite_or_null, safe_ratio_minus_one
 from candela.schemas import EMA_SPANS, FEATURES, SMA_WINDOWS, VOLATILITY_WINDOW
 
+SEGMENT_BARS = 32
+
 
 def _by_ticker(partition: str = "ticker", order: str = "date") -> Window:
     return Window.partitionBy(partition).orderBy(order)
@@ -62,28 +62,72 @@ def with_volatility(bars: DataFrame, returns: str = "daily_return", n: int = VOL
     return bars.select("*", full_window_stddev(returns, n, _by_ticker()).alias(f"volatility_{n}"))
 
 
-def with_ema(bars: DataFrame, value: str = "close", spans=EMA_SPANS,
-             partition: str = "ticker", order: str = "date") -> DataFrame:
-    """Add ``ema_<span>`` for each span with one grouped map per ticker.
+def _ema_steps(series: Column, value: str, spans, known: str | None) -> Column:
+    """``ema_<span>`` for all spans and ``gap`` at every element of a series in date order.
 
-    Placed after the native windows, the grouped map's clustering requirement is met by
-    their exchange, so no further shuffle is planned. Predicates on the ticker do not
-    pass through a grouped map; filter before calling.
+    With ``a = 2/(span+1)`` and ``d = 1-a``, the previous average weighs ``d`` for every bar since
+    the last present value, whose number before this bar is ``gap``, and the new value weighs
+    ``a``. Elements flagged ``known`` pass on the averages and the gap that they carry.
     """
-    names = [f"ema_{s}" for s in spans]
-    schema = T.StructType(list(bars.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
-    columns = bars.columns
-
-    # The function refers only to pandas and its own arguments, so it is shipped to the
-    # Python workers by value and needs no installed copy of this package there.
-    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        x = pd.Series(pdf[value].to_numpy(dtype="float64", na_value=float("nan")))
+    names = [f"ema_{span}" for span in spans]
+    carried = [known, "gap", *names] if known else []
+
+    def state(gap: Column, averages: list[Column]) -> Column:
+        return F.struct(gap.alias("gap"), *[ema.alias(name) for ema, name in zip(averages, names)])
+
+    def read(bar: Column) -> Column:
+        return F.struct(finite_or_null(bar[value]).alias("x"), *[bar[c].alias(c) for c in carried])
+
+    def step(before: Column, bar: Column) -> Column:
+        x, gap = bar["x"], before["gap"]
+        averages = []
         for span, name in zip(spans, names):
-            pdf[name] = x.ewm(span=span, adjust=False).mean().to_numpy()
-        return pdf[columns + names]
+            a = 2.0 / (span + 1)
+            old = F.when(gap == 0, F.lit(1 - a)).otherwise(F.pow(F.lit(1 - a), gap + 1))
+            averages.append((old * before[name] + a * x) / (old + a))
+        after = F.when(x.isNull(), state(gap + 1, [before[name] for name in names])).when(
+            before[names[0]].isNull(), state(F.lit(0), [x] * len(names))
+        ).otherwise(state(F.lit(0), averages))
+        return F.when(bar[known], state(bar["gap"], [bar[name] for name in names])).otherwise(after) if known else after
+
+    # An array grows by copying, so bars are appended to a short segment and segments to the whole.
+    segments = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(series) - 1) / SEGMENT_BARS).cast("int")),
+        lambda i: F.transform(F.slice(series, i * SEGMENT_BARS + 1, F.lit(SEGMENT_BARS)), read),
+    )
+    start = state(F.lit(0), [F.lit(None).cast("double")] * len(names))
+
+    def add_bar(steps: Column, bar: Column) -> Column:
+        after = F.transform(F.slice(steps, -1, 1), lambda before: step(before, bar))
+        return F.concat(steps, after)
+
+    def add_segment(done: Column, segment: Column) -> Column:
+        last = F.slice(F.element_at(done, -1), -1, 1)
+        return F.concat(done, F.array(F.aggregate(segment, last, add_bar, lambda x: F.slice(x, F.lit(2), F.size(x) - 1))))
 
-    return bars.groupBy(partition).applyInPandas(per_ticker, schema=schema)
+    steps = F.flatten(F.aggregate(segments, F.array(F.array(start)), add_segment))
+    return F.slice(steps, F.lit(2), F.size(series))
+
+
+def with_ema(bars: DataFrame, value: str = "close", spans=EMA_SPANS, partition: str = "ticker",
+             order: str = "date", known: str | None = None) -> DataFrame:
+    """Add ``ema_<span>`` for each span and, with ``known``, ``gap``.
+
+    The recursion runs over a ticker's bars as one array, which the calendar bounds. Placed
+    after the windows, the grouping reuses their exchange, and filters on the ticker pass
+    through it to the scan. Rows whose ``known`` column is true carry these columns already.
+    """
+    added = [f"ema_{span}" for span in spans] + (["gap"] if known else [])
+    columns = [c for c in bars.columns if c not in added]
+    rest = [c for c in bars.columns if c not in (partition, order)]
+    grouped = bars.groupBy(partition).agg(F.sort_array(F.collect_list(F.struct(order, *rest))).alias("_series"))
+    rows = grouped.withColumn("_steps", _ema_steps(F.col("_series"), value, spans, known)).select(
+        partition, F.explode(F.arrays_zip("_series", "_steps")).alias("_bar")
+    )
+    return rows.select(
+        *[F.col(partition) if c == partition else F.col(f"_bar._series.{c}").alias(c) for c in columns],
+        *[F.col(f"_bar._steps.{name}").alias(name) for name in added],
+    )
 
 
 def window_indicators(bars: DataFrame) -> DataFrame:
