@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.columns import finite_or_null, safe_ratio_minus_one
-from candela.schemas import EMA_SPANS, FEATURES, SMA_WINDOWS, VOLATILITY_WINDOW
+from candela.schemas import EMA_SPANS, FEATURES, INDICATOR_STATE, SMA_WINDOWS, VOLATILITY_WINDOW
 
 SEGMENT_BARS = 32
 
@@ -141,6 +141,34 @@ def indicators(bars: DataFrame) -> DataFrame:
     return with_ema(window_indicators(bars))
 
 
+def indicators_after(state: DataFrame | None, bars: DataFrame) -> DataFrame:
+    """Indicators of ``bars`` (ticker, date, close) that continue from a stored ``state``.
+
+    The result also holds the state's own rows, flagged ``known``; ``indicator_state`` takes the
+    next state from it. A ticker without state starts with its first bar. All bars must be
+    later than their ticker's state.
+    """
+    carried = ["daily_return", *[f"ema_{span}" for span in EMA_SPANS], "gap"]
+    rows = bars.select("ticker", "date", "close", F.lit(False).alias("known")).withColumns(
+        {c: F.lit(None).cast(INDICATOR_STATE[c].dataType) for c in carried}
+    )
+    if state is not None:
+        rows = rows.unionByName(state.withColumn("known", F.lit(True)))
+    moved = with_daily_return(with_sma(rows), name="_return")
+    returns = F.when(F.col("known"), F.col("daily_return")).otherwise(F.col("_return"))
+    return with_ema(with_volatility(moved.withColumn("daily_return", returns).drop("_return")), known="known")
+
+
+def indicator_state(rows: DataFrame) -> DataFrame:
+    """The rows of ``indicators_after`` that bars after them need: each ticker's last 49, and
+    its last known close if that is older. The averages hold everything before."""
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = rows.withColumns({"_place": F.row_number().over(newest_first), "_closes": F.count("close").over(so_far)})
+    last_close = F.col("close").isNotNull() & (F.col("_closes") == 1)
+    return numbered.filter((F.col("_place") < max(SMA_WINDOWS)) | last_close).select(*INDICATOR_STATE.fieldNames())
+
+
 def technical_features(indicator_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows past the 50-bar warm-up (``sma_50`` present): keys and the eight features.
 

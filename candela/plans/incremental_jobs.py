@@ -1,10 +1,11 @@
 """Incremental maintenance of the technical feature table.
 
 The feature table is stored in segments, one parquet partition ``since=<first date>``
-per load. A load covers the bars dated before its ``until`` bound and stores the
-feature rows dated on or after its ``since`` bound, for the tickers that have bars in
-that range. Because every indicator looks only backward, rows already stored are
-never recomputed or changed by later bars; a new load only appends its own segment.
+per load, with the feature rows dated from its ``since`` up to its ``until`` bound. Beside
+the table, each load leaves the indicator state at its ``until``: per ticker the last 49
+bars and the running averages. The next load starts there and reads only newer bars.
+Because every indicator looks only backward, rows already stored are never recomputed or
+changed by later bars.
 
 Rerunning a load replaces exactly its own segment (dynamic partition overwrite), so a
 load that stopped half-way and is run again leaves no missing or doubled rows.
@@ -20,46 +21,40 @@ from pyspark.sql import types as T
 
 from candela.operators import bars as B
 from candela.operators import indicators as I
-from candela.schemas import TECHNICAL_FEATURES
-from candela.session import run_dir
+from candela.schemas import INDICATOR_STATE, TECHNICAL_FEATURES
+from candela.session import checkpoint_dir, run_dir
+from candela.sources.partitioned_table import exists
 from candela.sources.tables import read_table
 
 SEGMENT = "since"
+STATE_BOUND = "until"
 FIRST_SEGMENT = "start"
 DEFAULT_CUTOFF = dt.date(2026, 1, 1)
 
 
-def segment_rows(stored_bars: DataFrame, since: dt.date | None, until: dt.date | None) -> DataFrame:
-    """Feature rows dated in [since, until) from the bars dated before ``until``.
-
-    Only tickers with a bar on or after ``since`` are computed (a semi join), and each
-    of them over its whole earlier history, which the recursive averages need.
-    """
-    bars = stored_bars if until is None else stored_bars.filter(F.col("date") < F.lit(until))
-    if since is not None:
-        active = bars.filter(F.col("date") >= F.lit(since)).select("ticker").distinct()
-        bars = bars.join(active, "ticker", "left_semi")
-    features = I.technical_features(I.indicators(B.current_bars(bars)))
-    if since is not None:
-        features = features.filter(F.col("date") >= F.lit(since))
-    return features
-
-
-def store_segment(rows: DataFrame, table_dir: str, since: dt.date | None) -> None:
-    """Write (or rewrite) the segment of one load; other segments are left as they are."""
-    label = FIRST_SEGMENT if since is None else since.isoformat()
+def _write_partition(rows: DataFrame, folder: str, column: str, value: str) -> None:
+    """Write (or rewrite) one partition of a table; the others are left as they are."""
     (
-        rows.select(*TECHNICAL_FEATURES.fieldNames())
-        .withColumn(SEGMENT, F.lit(label))
+        rows.withColumn(column, F.lit(value))
         .repartition("ticker")
         .sortWithinPartitions("ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SEGMENT)
-        .parquet(table_dir)
+        .partitionBy(column)
+        .parquet(folder)
     )
 
 
+def stored_state(spark: SparkSession, table_dir: str, day: dt.date) -> DataFrame | None:
+    """The indicator state before ``day``, if a load that ended there has stored it."""
+    folder = f"{_state_dir(table_dir)}/{STATE_BOUND}={day.isoformat()}"
+    return spark.read.schema(INDICATOR_STATE).parquet(folder) if exists(spark, folder) else None
+
+
+def _state_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}-state"
+
+
 def read_feature_segments(spark: SparkSession, table_dir: str) -> DataFrame:
     schema = T.StructType(list(TECHNICAL_FEATURES.fields) + [T.StructField(SEGMENT, T.StringType())])
     return spark.read.schema(schema).parquet(table_dir).drop(SEGMENT)
@@ -67,8 +62,24 @@ def read_feature_segments(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def load_features(stored_bars: DataFrame, table_dir: str, since: dt.date | None = None,
                   until: dt.date | None = None) -> None:
-    """One load: the feature rows of [since, until) appended as their own segment."""
-    store_segment(segment_rows(stored_bars, since, until), table_dir, since)
+    """One load: the feature rows of [since, until) appended as their own segment.
+
+    With the state that the load before it left, only bars from ``since`` on are read.
+    Without one, whole histories are. A load with an ``until`` leaves the state there.
+    """
+    spark = stored_bars.sparkSession
+    state = stored_state(spark, table_dir, since) if since else None
+    bars = stored_bars.filter(F.col("date") < F.lit(until)) if until else stored_bars
+    if state is not None:
+        bars = bars.filter(F.col("date") >= F.lit(since))
+    checkpoint_dir(spark)
+    rows = I.indicators_after(state, B.current_bars(bars)).checkpoint()
+    features = I.technical_features(rows.filter("not known"))
+    if since:
+        features = features.filter(F.col("date") >= F.lit(since))
+    if until:
+        _write_partition(I.indicator_state(rows), _state_dir(table_dir), STATE_BOUND, until.isoformat())
+    _write_partition(features, table_dir, SEGMENT, since.isoformat() if since else FIRST_SEGMENT)
 
 
 def incremental_feature_update(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAULT_CUTOFF,

@@ -122,6 +122,13 @@ TECHNICAL_FEATURES = T.StructType(
     + [T.StructField(f, T.DoubleType()) for f in FEATURES]
 )
 
+# What later bars of a ticker need to know of earlier ones; ``gap`` counts the bars since its last known close.
+INDICATOR_STATE = T.StructType(
+    [T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in ["close", "daily_return", *(f"ema_{s}" for s in EMA_SPANS)]]
+    + [T.StructField("gap", T.IntegerType())]
+)
+
 TABLE_SCHEMAS = {
     "daily_bars": DAILY_BARS,
     "trades": TRADES,

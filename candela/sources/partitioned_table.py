@@ -102,7 +102,7 @@ def commit_epoch(spark: SparkSession, table_dir: str, staging: str,
         )
     staged = spark.read.parquet(staging)
     (
-        staged.repartition(PARTITION)
+        staged.hint("rebalance", PARTITION)  # a busy month is split over several tasks and files
         .sortWithinPartitions(PARTITION, "ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -15,24 +15,28 @@ loses nor doubles rows.
   Trades are kept on disk by month, below the checkpoint, and every batch computes
   the bars of its own tickers and days again, so no state grows in memory.
 - ``technical_features_stream``: bar deliveries -> the merged bar table and the
-  technical feature table. A late or revised bar changes its own and later feature
-  rows of that ticker; those rows are recomputed and replaced, other tickers' rows and
-  earlier dates are not touched.
+  technical feature table. New days continue from a stored indicator state. A late or
+  revised bar changes its own and later feature rows of that ticker; those rows are
+  recomputed and replaced, other tickers' rows and earlier dates are not touched.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from candela.functions.columns import finite_or_null
 from candela.operators import bars as B
 from candela.operators import indicators as I
 from candela.operators import trades as TR
-from candela.schemas import DAILY_BARS, OHLCV, TECHNICAL_FEATURES, TRADES
+from candela.schemas import DAILY_BARS, INDICATOR_STATE, OHLCV, TECHNICAL_FEATURES, TRADES
+from candela.session import checkpoint_dir
 from candela.sources import partitioned_table as PT
+from candela.sources.bar_store import current_version_path, overwrite_atomically
 
 BAR_TABLE_COLUMNS = DAILY_BARS.fieldNames()
 
@@ -158,17 +162,41 @@ def daily_bars_stream(spark: SparkSession, source_dir: str, listings: DataFrame,
     return PT.read_table(spark, table_dir, OHLCV)
 
 
-def recompute_features_since(spark: SparkSession, bar_table_dir: str, since: DataFrame) -> DataFrame:
-    """Feature rows of the tickers in ``since`` (ticker, since) dated on or after their ``since``.
+def changed_closes(spark: SparkSession, deliveries: DataFrame, bar_table_dir: str) -> DataFrame:
+    """``ticker, since``: the first day of each ticker whose close the deliveries add or change.
 
-    Indicators look only backward, so rows before ``since`` are unchanged by bars dated
-    ``since`` or later. The recursive averages need each ticker's whole series; it is read
-    from the merged bar table for the affected tickers only (a semi join).
+    Copies, outdated deliveries and revisions of other values change no indicator.
     """
-    stored = PT.read_table(spark, bar_table_dir, DAILY_BARS)
-    affected = stored.join(since.select("ticker"), "ticker", "left_semi")
-    features = I.technical_features(I.indicators(B.current_bars(affected)))
-    return features.join(since, "ticker", "inner").filter(F.col("date") >= F.col("since")).drop("since")
+    stored = PT.read_partitions(spark, bar_table_dir, DAILY_BARS, PT.distinct_months(deliveries)).select(
+        "ticker", "date", finite_or_null(F.col("close")).alias("old"), F.col("loaded_at").alias("old_load")
+    )
+    both = B.latest_bars(deliveries).join(stored, ["ticker", "date"], "left")
+    newer = (F.col("loaded_at") > F.col("old_load")) & ~finite_or_null(F.col("close")).eqNullSafe(F.col("old"))
+    return both.filter(F.col("old_load").isNull() | newer).groupBy("ticker").agg(F.min("date").alias("since"))
+
+
+def indicators_since(spark: SparkSession, bar_table_dir: str, since: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Rows of ``indicators_after`` for the tickers in ``since``, from at least their ``since`` on.
+
+    A ticker whose changes are all later than its state continues from it, and only those
+    bars are read. One with a late or revised bar is computed over its whole series.
+    """
+    bars = PT.read_partitions(spark, bar_table_dir, DAILY_BARS)
+    if state is None:
+        return I.indicators_after(None, B.current_bars(bars.drop(PT.PARTITION).join(since, "ticker", "left_semi")))
+    ends = state.groupBy("ticker").agg(F.max("date").alias("last"))
+    placed = since.join(ends, "ticker", "left").withColumn("goes_on", F.coalesce(F.col("since") > F.col("last"), F.lit(False)))
+    placed = placed.checkpoint()
+    onward, again = placed.filter("goes_on"), placed.filter("not goes_on").select("ticker")
+    first = onward.agg(F.min("since")).first()[0]
+    parts = []
+    if first is not None:
+        recent = bars.filter((F.col(PT.PARTITION) >= first.strftime("%Y-%m")) & (F.col("date") >= F.lit(first)))
+        parts.append(recent.join(onward.select("ticker", "last"), "ticker").filter("date > last").drop("last"))
+    if not again.isEmpty():
+        parts.append(bars.join(again, "ticker", "left_semi"))
+    rows = reduce(DataFrame.unionByName, parts).drop(PT.PARTITION)
+    return I.indicators_after(state.join(onward, "ticker", "left_semi"), B.current_bars(rows))
 
 
 def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: DataFrame, table_dir: str,
@@ -198,17 +226,43 @@ def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: Dat
 
 def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, feature_table_dir: str,
                               checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the merged bar table and the technical feature table current as deliveries arrive."""
+    """Keep the merged bar table and the technical feature table current as deliveries arrive.
+
+    The indicator state of all tickers is kept below the checkpoint, so a batch of new days
+    reads no older bars. What a batch changes is written down before the bars are merged:
+    a replay after a stop could no longer tell.
+    """
     deliveries = _file_stream(spark, source_dir, DAILY_BARS, max_files_per_trigger)
+    states = f"{checkpoint_location.rstrip('/')}/indicator-state"
+    checkpoint_dir(spark)
+    own: list[str] = []  # state versions of this run that a newer one has replaced
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staging = _staging(checkpoint_location, epoch_id)
         rows, incoming = stage_batch(spark, batch, staging)
+        changes = f"{staging}/changes"
+        noted = not PT.exists(spark, f"{changes}/_SUCCESS")
+        if noted:
+            changed_closes(spark, rows, bar_table_dir).write.mode("overwrite").parquet(changes)
+        since = spark.read.schema("ticker string, since date").parquet(changes)
         merge_latest_deliveries(spark, rows, bar_table_dir, f"{staging}/bars")
-        since = rows.groupBy("ticker").agg(F.min("date").alias("since"))
-        fresh, features = stage_batch(spark, recompute_features_since(spark, bar_table_dir, since), staging)
-        replace_feature_rows_since(spark, fresh, since, feature_table_dir, f"{staging}/features")
-        PT.remove_path(spark, features)
+        if not since.isEmpty():
+            state = None
+            if PT.exists(spark, states):
+                state = spark.read.schema(INDICATOR_STATE).parquet(current_version_path(spark, states))
+            known, indicators = stage_batch(spark, indicators_since(spark, bar_table_dir, since, state), staging)
+            features = I.technical_features(known.filter("not known"))
+            fresh = features.join(since, "ticker").filter(F.col("date") >= F.col("since")).drop("since")
+            replace_feature_rows_since(spark, fresh, since, feature_table_dir, f"{staging}/features")
+            after = I.indicator_state(known)
+            if state is not None:
+                after = after.unionByName(state.join(since, "ticker", "left_anti"))
+            own.append(overwrite_atomically(spark, after, states))
+            PT.remove_path(spark, indicators)
+            while len(own) > 1:
+                PT.remove_path(spark, own.pop(0))
+        if noted:
+            PT.remove_path(spark, changes)
         PT.remove_path(spark, incoming)
 
     _run(deliveries, handle, checkpoint_location)

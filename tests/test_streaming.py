@@ -269,3 +269,53 @@ def test_daily_bars_stream_restarts_after_a_stop(spark, scratch, monkeypatch, st
     monkeypatch.undo()
     expected = _bars_by_pandas([r for d in deliveries for r in d])
     _assert_same(run().toPandas(), expected, ["ticker", "date", "open", "high", "low", "close", "volume"])
+
+
+def test_a_load_continues_from_the_state_of_the_one_before(spark, scratch):
+    """Daily loads that are given no older bars, with a long gap and a ticker that starts late."""
+    rows = [r for load in _bar_deliveries() for r in load]
+    days = sorted({r[1] for r in rows})
+    rows += [("GAP", d, 1.0, 1.0, 1.0, None if 3 < i < 70 else 50.0 + i, 1, _ts(d)) for i, d in enumerate(days)]
+    rows += [("NEW", d, 1.0, 1.0, 1.0, 20.0 + i % 7, 1, _ts(d)) for i, d in enumerate(days[30:])]
+    bounds = [None, days[60], days[61], days[75], None]
+    table = f"{scratch}/features"
+    for since, until in zip(bounds, bounds[1:]):
+        given = [r for r in rows if (since is None or r[1] >= since) and (until is None or r[1] < until)]
+        INC.load_features(spark.createDataFrame(given, DAILY_BARS), table, since, until)
+    final = INC.read_feature_segments(spark, table).toPandas()
+    _assert_same(final, _batch_features(spark, rows), TECHNICAL_FEATURES.fieldNames())
+
+
+def test_only_changed_closes_count(spark, scratch):
+    bar = lambda day, close, hour, volume=1: ("AAA", dt.date(2024, 1, day), 1.0, 1.0, 1.0, close, volume, _ts(dt.date(2024, 2, 1), hour))
+    BS.merge_latest_deliveries(
+        spark, spark.createDataFrame([bar(2, 5.0, 9), bar(3, NAN, 9), bar(4, 6.0, 9), bar(5, 7.0, 9)], DAILY_BARS), f"{scratch}/bars", f"{scratch}/s"
+    )
+    unchanged = [bar(2, 5.0, 9), bar(2, 5.0, 11, volume=2), bar(3, None, 11), bar(4, 9.0, 8)]
+    found = lambda rows: [tuple(r) for r in BS.changed_closes(spark, spark.createDataFrame(rows, DAILY_BARS), f"{scratch}/bars").collect()]
+    assert found(unchanged) == []
+    assert found(unchanged + [bar(5, 7.5, 10), bar(8, None, 9)]) == [("AAA", dt.date(2024, 1, 5))]
+
+
+@pytest.mark.parametrize("step", ["merge_latest_deliveries", "replace_feature_rows_since", "overwrite_atomically"])
+def test_technical_features_stream_restarts_after_a_stop(spark, scratch, monkeypatch, step):
+    """The fourth batch stops right after one of its steps; a restart completes it."""
+    loads = _bar_deliveries()
+    folders = [f"{scratch}/{name}" for name in ("source", "bars", "features", "checkpoint")]
+    _deliver(spark, loads, DAILY_BARS, folders[0], 0, len(loads))
+    real, calls = getattr(BS, step), []
+
+    def stopping(*args, **kwargs):
+        done = real(*args, **kwargs)
+        calls.append(step)
+        if len(calls) == 4:
+            raise RuntimeError("stopped for the test")
+        return done
+
+    monkeypatch.setattr(BS, step, stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        BS.technical_features_stream(spark, *folders, max_files_per_trigger=1)
+    monkeypatch.setattr(BS, step, real)
+    final = BS.technical_features_stream(spark, *folders, max_files_per_trigger=1)
+    expected = _batch_features(spark, [r for load in loads for r in load])
+    _assert_same(final.toPandas(), expected, TECHNICAL_FEATURES.fieldNames())
