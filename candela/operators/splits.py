@@ -83,3 +83,19 @@ def split_chronological_approx(labeled: DataFrame, ratio: float = TRAIN_RATIO,
     """
     boundary = labeled.agg(F.percentile_approx("date", float(ratio), accuracy)).scalar()
     return labeled.withColumn("split", F.when(F.col("date") <= boundary, "train").otherwise("test"))
+
+
+def walk_forward_periods(labeled: DataFrame, periods: int) -> DataFrame:
+    """Every row with its test ``period``: 1 to ``periods``, or 0 for the dates before them.
+
+    The periods are consecutive and cover as many dates each as fit ``periods + 1`` times into
+    all dates; the remaining, oldest dates only train. The date table has a row per trading day.
+    """
+    dates = labeled.select("date").distinct()
+    days = dates.count()
+    length = days // (periods + 1)
+    if length == 0:
+        raise ValueError(f"{days} dates are too few for {periods} test periods")
+    place = F.row_number().over(Window.orderBy("date")) - 1 - (days - periods * length)
+    numbered = dates.withColumn("period", F.greatest(F.floor(place / length) + 1, F.lit(0)).cast("int"))
+    return labeled.join(numbered, "date")

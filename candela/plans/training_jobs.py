@@ -8,7 +8,10 @@ the stored-table join explicitly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,6 +213,43 @@ def chronological_model_comparison(spark: SparkSession, tables_dir: str) -> Data
     return compare_models(stored_table_split(spark, tables_dir, "chronological"))
 
 
+def walk_forward_report(labeled: DataFrame, periods: int) -> DataFrame:
+    """Test metrics of both models for each period, fitted afresh on all rows before it."""
+    rows = materialized(S.walk_forward_periods(labeled, periods))
+    scored = []
+    for period in range(1, periods + 1):
+        train, test = rows.filter(F.col("period") < period), rows.filter(F.col("period") == period)
+        counts = ML.class_counts(train)
+        for name, fit in ((ML.LOGISTIC_REGRESSION, ML.fit_logistic_regression), (ML.RANDOM_FOREST, ML.fit_random_forest)):
+            predicted = ML.predict(fit(train, counts=counts), test, keep=("date", "period", "target"))
+            scored.append(predicted.withColumns({"model": F.lit(name), "n_train": F.lit(counts[0]).cast("bigint")}))
+    everything = reduce(DataFrame.unionByName, scored)
+    spans = everything.groupBy("period", "model", "n_train").agg(
+        F.min("date").alias("test_from"), F.max("date").alias("test_to"), F.count(F.lit(1)).alias("n_test"),
+        F.sum("target").cast("bigint").alias("positives"),
+    )
+    report = M.evaluation_report(everything, group=("period", "model"))
+    return materialized(spans.join(report, ["period", "model"]).select(
+        "period", "model", "test_from", "test_to", "n_train", "n_test", "positives", "accuracy", "precision", "recall",
+        "tn", "fp", "fn", "tp",
+    ))
+
+
+def walk_forward_evaluation(spark: SparkSession, tables_dir: str, periods: int = 5) -> DataFrame:
+    """Do the models keep their accuracy? Each period is tested by models that know only earlier dates."""
+    return walk_forward_report(labeled_rows(spark, tables_dir), periods)
+
+
+def history_model(spark: SparkSession, history: DataFrame, folder: str) -> PipelineModel:
+    """The regression fitted on all labeled rows of ``history`` (stored bars), saved in ``folder``."""
+    def fit() -> PipelineModel:
+        windows = L.with_next_feature_close(I.window_indicators(B.current_bars(history)))
+        joined = I.technical_features(I.with_ema(windows), keep=("close", L.NEXT_CLOSE))
+        return ML.fit_logistic_regression(materialized(L.training_set(joined)))
+
+    return ML.stored_model(spark, folder, fit)
+
+
 def predict_latest_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each ticker's latest feature row, when complete, with the fitted regression.
 

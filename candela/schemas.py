@@ -129,6 +129,15 @@ INDICATOR_STATE = T.StructType(
     + [T.StructField("gap", T.IntegerType())]
 )
 
+PREDICTIONS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("probability", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "daily_bars": DAILY_BARS,
     "trades": TRADES,

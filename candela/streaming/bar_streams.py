@@ -18,13 +18,16 @@ loses nor doubles rows.
   technical feature table. New days continue from a stored indicator state. A late or
   revised bar changes its own and later feature rows of that ticker; those rows are
   recomputed and replaced, other tickers' rows and earlier dates are not touched.
+- ``direction_predictions_stream``: the same, with a fitted model's prediction for each row.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -33,7 +36,9 @@ from candela.functions.columns import finite_or_null
 from candela.operators import bars as B
 from candela.operators import indicators as I
 from candela.operators import trades as TR
-from candela.schemas import DAILY_BARS, INDICATOR_STATE, OHLCV, TECHNICAL_FEATURES, TRADES
+from candela.operators.labeling import complete_cases
+from candela.operators.models import predict
+from candela.schemas import DAILY_BARS, INDICATOR_STATE, OHLCV, PREDICTIONS, TECHNICAL_FEATURES, TRADES
 from candela.session import checkpoint_dir
 from candela.sources import partitioned_table as PT
 from candela.sources.bar_store import current_version_path, overwrite_atomically
@@ -199,9 +204,9 @@ def indicators_since(spark: SparkSession, bar_table_dir: str, since: DataFrame,
     return I.indicators_after(state.join(onward, "ticker", "left_semi"), B.current_bars(rows))
 
 
-def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: DataFrame, table_dir: str,
-                               staging: str) -> None:
-    """Replace, per affected ticker, every stored feature row dated ``since`` or later by ``fresh``.
+def replace_rows_since(spark: SparkSession, fresh: DataFrame, since: DataFrame, table_dir: str, staging: str,
+                       schema: StructType = TECHNICAL_FEATURES) -> None:
+    """Replace, per affected ticker, every stored row dated ``since`` or later by ``fresh``.
 
     Rows that no longer qualify (say a revised close is now missing) are removed. Only
     the months holding replaced or new rows are rewritten.
@@ -210,30 +215,46 @@ def replace_feature_rows_since(spark: SparkSession, fresh: DataFrame, since: Dat
     if first is None:
         return
     first_month = first.strftime("%Y-%m")
-    stored_after = PT.read_partitions(spark, table_dir, TECHNICAL_FEATURES).filter(F.col(PT.PARTITION) >= first_month)
+    stored_after = PT.read_partitions(spark, table_dir, schema).filter(F.col(PT.PARTITION) >= first_month)
     replaced = stored_after.join(since, "ticker", "inner").filter(F.col("date") >= F.col("since"))
     months = sorted(set(PT.distinct_months(fresh)) | set(PT.distinct_months(replaced)))
     if not months:
         return
 
     def merged() -> DataFrame:
-        stored = PT.read_partitions(spark, table_dir, TECHNICAL_FEATURES, months)
+        stored = PT.read_partitions(spark, table_dir, schema, months)
         kept = stored.join(since, "ticker", "left").filter(F.col("since").isNull() | (F.col("date") < F.col("since")))
-        return kept.drop("since").unionByName(PT.with_month(fresh.select(*TECHNICAL_FEATURES.fieldNames())))
+        return kept.drop("since").unionByName(PT.with_month(fresh.select(*schema.fieldNames())))
 
     PT.commit_epoch(spark, table_dir, staging, merged, months)
 
 
-def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, feature_table_dir: str,
-                              checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the merged bar table and the technical feature table current as deliveries arrive.
+def start_from_history(spark: SparkSession, history: DataFrame, bar_table_dir: str, checkpoint_location: str) -> None:
+    """Give a stream of later bars the stored history and its indicator state, once."""
+    states = _states(checkpoint_location)
+    if not PT.exists(spark, states):
+        checkpoint_dir(spark)
+        merge_latest_deliveries(spark, history, bar_table_dir, _staging(checkpoint_location, -1))
+        known = I.indicators_after(None, B.current_bars(PT.read_table(spark, bar_table_dir, DAILY_BARS))).checkpoint()
+        overwrite_atomically(spark, I.indicator_state(known), states)
+
+
+def _states(checkpoint_location: str) -> str:
+    return f"{checkpoint_location.rstrip('/')}/indicator-state"
 
-    The indicator state of all tickers is kept below the checkpoint, so a batch of new days
-    reads no older bars. What a batch changes is written down before the bars are merged:
-    a replay after a stop could no longer tell.
+
+def follow_features(spark: SparkSession, source_dir: str, bar_table_dir: str, checkpoint_location: str,
+                    publish: Callable[[DataFrame, DataFrame, str], None], max_files_per_trigger: int | None = None) -> None:
+    """Merge bar deliveries as they arrive and hand every batch's feature rows to ``publish``.
+
+    ``publish(fresh, since, staging)`` gets, for each ticker in ``since`` (ticker, since), all of
+    its feature rows from that day on; it must leave the same after a second call. The
+    indicator state of all tickers is kept below the checkpoint, so a batch of new days reads
+    no older bars. What a batch changes is written down before the bars are merged: a replay
+    after a stop could no longer tell.
     """
     deliveries = _file_stream(spark, source_dir, DAILY_BARS, max_files_per_trigger)
-    states = f"{checkpoint_location.rstrip('/')}/indicator-state"
+    states = _states(checkpoint_location)
     checkpoint_dir(spark)
     own: list[str] = []  # state versions of this run that a newer one has replaced
 
@@ -253,7 +274,7 @@ def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_di
             known, indicators = stage_batch(spark, indicators_since(spark, bar_table_dir, since, state), staging)
             features = I.technical_features(known.filter("not known"))
             fresh = features.join(since, "ticker").filter(F.col("date") >= F.col("since")).drop("since")
-            replace_feature_rows_since(spark, fresh, since, feature_table_dir, f"{staging}/features")
+            publish(fresh, since, f"{staging}/published")
             after = I.indicator_state(known)
             if state is not None:
                 after = after.unionByName(state.join(since, "ticker", "left_anti"))
@@ -266,4 +287,28 @@ def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_di
         PT.remove_path(spark, incoming)
 
     _run(deliveries, handle, checkpoint_location)
+
+
+def technical_features_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, feature_table_dir: str,
+                              checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the merged bar table and the technical feature table current as deliveries arrive."""
+    def publish(fresh: DataFrame, since: DataFrame, staging: str) -> None:
+        replace_rows_since(spark, fresh, since, feature_table_dir, staging)
+
+    follow_features(spark, source_dir, bar_table_dir, checkpoint_location, publish, max_files_per_trigger)
     return PT.read_table(spark, feature_table_dir, TECHNICAL_FEATURES)
+
+
+def direction_predictions_stream(spark: SparkSession, source_dir: str, model: PipelineModel, bar_table_dir: str,
+                                 prediction_table_dir: str, checkpoint_location: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a table of next-day predictions current: one for each complete feature row.
+
+    A late or revised bar corrects its ticker's predictions from that day on.
+    """
+    def publish(fresh: DataFrame, since: DataFrame, staging: str) -> None:
+        scored = predict(model, complete_cases(fresh), keep=("ticker", "date"))
+        replace_rows_since(spark, scored, since, prediction_table_dir, staging, PREDICTIONS)
+
+    follow_features(spark, source_dir, bar_table_dir, checkpoint_location, publish, max_files_per_trigger)
+    return PT.read_table(spark, prediction_table_dir, PREDICTIONS)

@@ -297,7 +297,7 @@ def test_only_changed_closes_count(spark, scratch):
     assert found(unchanged + [bar(5, 7.5, 10), bar(8, None, 9)]) == [("AAA", dt.date(2024, 1, 5))]
 
 
-@pytest.mark.parametrize("step", ["merge_latest_deliveries", "replace_feature_rows_since", "overwrite_atomically"])
+@pytest.mark.parametrize("step", ["merge_latest_deliveries", "replace_rows_since", "overwrite_atomically"])
 def test_technical_features_stream_restarts_after_a_stop(spark, scratch, monkeypatch, step):
     """The fourth batch stops right after one of its steps; a restart completes it."""
     loads = _bar_deliveries()
