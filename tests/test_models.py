@@ -3,6 +3,7 @@ predictions against the fitted coefficients, and the forest on held-out rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -123,3 +124,65 @@ def test_latest_direction_scores_each_complete_latest_row(spark):
     assert sorted(zip(got["ticker"], got["date"])) == sorted(zip(expected["ticker"], expected["date"]))
     assert got["probability"].between(0, 1).all()
     assert (got["prediction"] == (got["probability"] > 0.5).astype(int)).all()
+
+
+def _follows_from_counts(row, n_test: int, positives: int) -> None:
+    assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == n_test and row["fn"] + row["tp"] == positives
+    assert row["accuracy"] == pytest.approx((row["tn"] + row["tp"]) / n_test)
+    for rate, other in (("precision", "fp"), ("recall", "fn")):
+        found = row["tp"] + row[other]
+        assert row[rate] == pytest.approx(row["tp"] / found if found else 0.0)
+
+
+@pytest.mark.parametrize("mode, job", [
+    ("positional", training_jobs.model_comparison), ("chronological", training_jobs.chronological_model_comparison),
+])
+def test_model_comparison_rates_every_test_row(spark, mode, job):
+    test = training_jobs.split_for_training(spark, _tables("sf0.01"), mode).filter("split = 'test'")
+    n_test, positives = test.agg(F.count(F.lit(1)), F.sum("target")).first()
+    report = {r["model"]: r for r in job(spark, _tables("sf0.01")).collect()}
+    assert set(report) == {ML.LOGISTIC_REGRESSION, ML.RANDOM_FOREST}
+    for row in report.values():
+        _follows_from_counts(row, n_test, positives)
+
+
+def test_walk_forward_trains_on_earlier_dates_only(spark):
+    """Made-up rows over 31 dates whose rule turns around on the last ten: the models that
+    test them have only seen the old rule."""
+    rng = np.random.default_rng(8)
+    start = dt.date(2026, 1, 1)
+    rows = []
+    for day in range(31):
+        for ticker in range(30 + day % 3):
+            x = rng.normal(size=len(FEATURES))
+            up = (x[0] > 0) != (day >= 21)
+            rows.append((f"T{ticker}", start + dt.timedelta(days=day), *map(float, x), int(up)))
+    labeled = spark.createDataFrame(rows, "ticker string, date date, " + ", ".join(f"{f} double" for f in FEATURES) + ", target int")
+    report = training_jobs.walk_forward_report(labeled, periods=2).orderBy("model", "period").collect()
+    assert len(report) == 4
+    for row in report:
+        first = start + dt.timedelta(days=11 + 10 * (row["period"] - 1))
+        assert (row["test_from"], row["test_to"]) == (first, first + dt.timedelta(days=9))
+        tested = [r for r in rows if first <= r[1] <= row["test_to"]]
+        assert row["n_test"] == len(tested) and row["n_train"] == sum(r[1] < first for r in rows)
+        assert row["positives"] == sum(r[-1] for r in tested)
+        _follows_from_counts(row, row["n_test"], row["positives"])
+        assert row["accuracy"] > 0.9 if row["period"] == 1 else row["accuracy"] < 0.1
+    with pytest.raises(ValueError, match="too few"):
+        training_jobs.walk_forward_report(labeled, periods=31)
+    with pytest.raises(ValueError, match="single class"):
+        training_jobs.walk_forward_report(labeled.withColumn("target", F.lit(1)), periods=2)
+
+
+def test_saved_model_is_fitted_once(spark, positional_split, scratch):
+    train = positional_split.filter("split = 'train'")
+    fits = []
+
+    def fit():
+        fits.append(1)
+        return ML.fit_logistic_regression(train)
+
+    first, again = (ML.stored_model(spark, f"{scratch}/model", fit) for _ in range(2))
+    assert len(fits) == 1
+    scored = [ML.predict(m, train.limit(50)).orderBy("ticker", "date").collect() for m in (first, again)]
+    assert scored[0] == scored[1]

@@ -405,3 +405,24 @@ def test_first_copy_of_a_trade_counts_even_when_copies_differ(spark):
     assert len(kept) == 2
     assert (kept[1]["price"], kept[1]["size"], kept[1]["venue"]) == (10.0, 5, "X")
     assert kept[2]["price"] is None
+
+
+def test_open_and_close_follow_time_whatever_the_ids(spark):
+    """Trades a few microseconds apart whose ids use the whole range of a bigint."""
+    from candela.operators import trades as TR
+
+    at = lambda micros: dt.datetime(2026, 3, 2, 15, 0, 0, micros)
+    rows = [("AAA", at(4), 2.0, 5 * 10**18), ("AAA", at(2), 1.0, 2**63 - 1), ("AAA", at(6), 3.0, -(2**63)), ("AAA", at(6), 4.0, 1)]
+    trades = spark.createDataFrame(rows, "ticker string, trade_ts timestamp, price double, trade_id long")
+    bar = TR.daily_bars_from_trades(trades.withColumns({"day": F.lit(at(0).date()), "size": F.lit(1)})).first()
+    assert (bar["open"], bar["close"], bar["volume"]) == (1.0, 4.0, 4)
+
+
+def test_price_history_filters_trades_at_the_scan(spark, sf001):
+    from candela.plans.trade_jobs import price_history
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = price_history(spark, sf001, tickers=["QTIDX"])._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = next(part for part in plan.split("PushedFilters: ")[1:] if "trade_ts" in part.split("ReadSchema")[0])
+    assert "EqualTo(ticker,QTIDX)" in pushed and "GreaterThanOrEqual(trade_ts" in pushed
