@@ -129,6 +129,11 @@ INDICATOR_STATE = T.StructType(
     + [T.StructField("gap", T.IntegerType())]
 )
 
+# Feature rows with the direction of the next one; null while there is none.
+LABELED_FEATURES = T.StructType(
+    [*TECHNICAL_FEATURES.fields, T.StructField("close", T.DoubleType()), T.StructField("target", T.IntegerType())]
+)
+
 PREDICTIONS = T.StructType(
     [
         T.StructField("ticker", T.StringType()),

@@ -19,6 +19,7 @@ loses nor doubles rows.
   revised bar changes its own and later feature rows of that ticker; those rows are
   recomputed and replaced, other tickers' rows and earlier dates are not touched.
 - ``direction_predictions_stream``: the same, with a fitted model's prediction for each row.
+- ``training_set_stream``: the same, with each row's label once the next row exists.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -38,7 +39,9 @@ from candela.operators import indicators as I
 from candela.operators import trades as TR
 from candela.operators.labeling import complete_cases
 from candela.operators.models import predict
-from candela.schemas import DAILY_BARS, INDICATOR_STATE, OHLCV, PREDICTIONS, TECHNICAL_FEATURES, TRADES
+from candela.schemas import (
+    DAILY_BARS, FEATURES, INDICATOR_STATE, LABELED_FEATURES, OHLCV, PREDICTIONS, TECHNICAL_FEATURES, TRADES,
+)
 from candela.session import checkpoint_dir
 from candela.sources import partitioned_table as PT
 from candela.sources.bar_store import current_version_path, overwrite_atomically
@@ -248,7 +251,7 @@ def follow_features(spark: SparkSession, source_dir: str, bar_table_dir: str, ch
     """Merge bar deliveries as they arrive and hand every batch's feature rows to ``publish``.
 
     ``publish(fresh, since, staging)`` gets, for each ticker in ``since`` (ticker, since), all of
-    its feature rows from that day on; it must leave the same after a second call. The
+    its feature rows with their close from that day on; it must leave the same after a second call. The
     indicator state of all tickers is kept below the checkpoint, so a batch of new days reads
     no older bars. What a batch changes is written down before the bars are merged: a replay
     after a stop could no longer tell.
@@ -272,7 +275,7 @@ def follow_features(spark: SparkSession, source_dir: str, bar_table_dir: str, ch
             if PT.exists(spark, states):
                 state = spark.read.schema(INDICATOR_STATE).parquet(current_version_path(spark, states))
             known, indicators = stage_batch(spark, indicators_since(spark, bar_table_dir, since, state), staging)
-            features = I.technical_features(known.filter("not known"))
+            features = I.technical_features(known.filter("not known"), keep=("close",))
             fresh = features.join(since, "ticker").filter(F.col("date") >= F.col("since")).drop("since")
             publish(fresh, since, f"{staging}/published")
             after = I.indicator_state(known)
@@ -312,3 +315,34 @@ def direction_predictions_stream(spark: SparkSession, source_dir: str, model: Pi
 
     follow_features(spark, source_dir, bar_table_dir, checkpoint_location, publish, max_files_per_trigger)
     return PT.read_table(spark, prediction_table_dir, PREDICTIONS)
+
+
+def relabeled_since(stored: DataFrame, fresh: DataFrame, since: DataFrame) -> DataFrame:
+    """``fresh`` feature rows with their ``target``, and the stored row before them with its new one.
+
+    A row's label is whether its ticker's next feature row closes higher, so the last row
+    waits without one.
+    """
+    columns = [c for c in LABELED_FEATURES.fieldNames() if c != "target"]
+    earlier = stored.join(since, "ticker").filter(F.col("date") < F.col("since")).groupBy("ticker").agg(
+        *[F.max_by(c, "date").alias(c) for c in columns if c not in ("ticker", "date")], F.max("date").alias("date")
+    )
+    following = F.lead("close").over(Window.partitionBy("ticker").orderBy("date"))
+    return earlier.select(*columns).unionByName(fresh.select(*columns)).withColumn(
+        "target", F.when(following.isNotNull(), (following > F.col("close")).cast("int"))
+    )
+
+
+def training_set_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, labeled_table_dir: str,
+                        checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the labeled training rows current; a row enters once its ticker's next one exists."""
+    def publish(fresh: DataFrame, since: DataFrame, staging: str) -> None:
+        stored = PT.read_table(spark, labeled_table_dir, LABELED_FEATURES)
+        rows = relabeled_since(stored, fresh, since).checkpoint()
+        first = rows.groupBy("ticker").agg(F.min("date").alias("since"))
+        changed = since.unionByName(first).groupBy("ticker").agg(F.min("since").alias("since")).checkpoint()
+        replace_rows_since(spark, rows, changed, labeled_table_dir, staging, LABELED_FEATURES)
+
+    follow_features(spark, source_dir, bar_table_dir, checkpoint_location, publish, max_files_per_trigger)
+    labeled = PT.read_table(spark, labeled_table_dir, LABELED_FEATURES).filter("target is not null")
+    return complete_cases(labeled).select("ticker", "date", *FEATURES, "target")

@@ -319,3 +319,18 @@ def test_technical_features_stream_restarts_after_a_stop(spark, scratch, monkeyp
     final = BS.technical_features_stream(spark, *folders, max_files_per_trigger=1)
     expected = _batch_features(spark, [r for load in loads for r in load])
     _assert_same(final.toPandas(), expected, TECHNICAL_FEATURES.fieldNames())
+
+
+def test_training_set_stream_labels_rows_when_the_next_one_comes(spark, scratch):
+    from candela.operators import labeling as L
+
+    loads = _bar_deliveries()
+    folders = [f"{scratch}/{name}" for name in ("source", "bars", "labeled", "checkpoint")]
+    for first, last in ((0, 4), (4, len(loads))):
+        _deliver(spark, loads, DAILY_BARS, folders[0], first, last)
+        final = BS.training_set_stream(spark, *folders, max_files_per_trigger=2)
+        bars = B.current_bars(spark.createDataFrame([r for load in loads[:last] for r in load], DAILY_BARS))
+        joined = I.technical_features(I.with_ema(L.with_next_feature_close(I.window_indicators(bars))), keep=("close", L.NEXT_CLOSE))
+        expected = L.training_set(joined)
+        assert final.columns == expected.columns
+        _assert_same(final.toPandas(), expected.toPandas(), expected.columns)
