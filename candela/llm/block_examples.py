@@ -40,6 +40,11 @@ LABELLED_PAGES = [
     NAV + [("<main><p>{120}</p></main>", True)],
     [("<article><h1>{5}</h1>", True), ("<p>{40}</p>", True), ("<p><a href=/l>{6}</a></p>", True), ("<p>{25}</p></article>", True)],
     [("<article><p>{50}</p>", True), ("<p><a href=/l>{3}</a></p>", True), ("<p>{2}", True)],
+    [("<p>{4}</p><p>{40}</p>", False), ("<article><p>{60}</p>", True), ("<p>{2}</p><p>{30}</p></article>", True),
+     ("<p>{35}</p><p>{3}</p>", False)],
+    [("<p>{3}</p>", False), ("<article><p>{1}</p></article>", True), ("<p>{40}</p><p>{1}</p>", False)],
+    [("<form><div><h1>{4}</h1>", True), ("<p>{50}</p></div></form>", True)],
+    [("<div class=menu><a href=/a>{2}</a></div>", False), ("<div><h1>{5}</h1>", True), ("<p>{20}</p>", True), ("<p>{35}</p></div>", True)],
 ]
 
 

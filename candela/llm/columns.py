@@ -47,3 +47,11 @@ def utf8_size(text: Column) -> Column:
 def carried(docs: DataFrame, *needed: str) -> DataFrame:
     """``needed`` columns beside the whole row as ``_row``, safe from columns added later."""
     return docs.select(F.struct("*").alias("_row"), *needed)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as no column of ``rows`` has."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

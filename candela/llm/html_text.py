@@ -27,23 +27,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.llm.block_examples import LABELLED_PAGES, pieces_with_words
-from candela.llm.columns import read_corpus
+from candela.llm.columns import free_name, read_corpus
 
 # Comments and elements whose content is not page text, or else one tag.
+# Quoted attribute values may hold ">"; elements such as <svg/> may be empty.
+INSIDE_TAG = r"""(?:[^>=]|=(?:\s*"[^"]*"|\s*'[^']*')?)*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|iframe|object)\b{INSIDE_TAG}(?<=/)>"
+    r"|<(script|style|title|template|noscript|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)({INSIDE_TAG})(?:>|\Z)",
     re.S | re.I,
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
+EMPTY = frozenset("area base col embed hr input link meta param source track".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+OPTIONAL_END = frozenset("p li dt dd td th tr".split())
 CONTAINERS = frozenset("article aside div footer form header main nav section ul ol table dialog button fieldset".split())
 APART = frozenset("aside footer nav dialog button fieldset".split())
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _APART_NAME = (
-    r"(?:ads?|advert[^\W_]*|banner|sponsor[^\W_]*|promo[^\W_]*|side-?bar|menu|nav[^\W_]*|foot(?:er)?|masthead|comments?|replies|disqus|cookies?"
+    r"(?:ads?|advert[^\W_]*|banner|sponsor[^\W_]*|promo[^\W_]*|side-?bar|menu|nav[^\W_]*|foot(?:er)?|masthead|comments?(?:[-_]?(?:list|body|content|text|author|meta|thread))?|respond|replies|disqus|cookies?"
     r"|consent|notice|alert|pop-?up|modal|share|social|related|recommend[^\W_]*|newsletter|subscribe|breadcrumbs?|pagination"
     r"|complementary|contentinfo|search)"
 )
@@ -57,36 +63,50 @@ FEATURES = ("words", "link density", "words before", "link density before", "wor
             "in an article", "set apart")
 
 
-def hidden_and_named(attributes: str) -> tuple[bool, bool]:
-    """Is the element hidden, and does its class, id or role name something beside the text?"""
+def hidden_and_named(attributes: str, telling: tuple[str, ...] = ("class", "id", "role")) -> tuple[bool, bool]:
+    """Is the element hidden, and does a ``telling`` attribute name something beside the text?"""
     hidden = named = False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         hidden = hidden or name == "hidden" or (name == "style" and bool(HIDDEN_STYLE.search(value)))
-        named = named or (name in ("class", "id", "role") and any(map(APART_NAMES.fullmatch, value.split())))
+        named = named or (name in telling and any(map(APART_NAMES.fullmatch, value.split())))
     return hidden, named
 
 
 @dataclass
 class Container:
-    """An open element; ``apart`` holds whatever it encloses, ``named`` only without the article."""
+    """An open element; ``apart`` holds whatever it encloses, ``named`` only without the article.
+
+    A form is set apart too, unless it encloses the page.
+    """
 
     name: str
     apart: bool
     named: bool
+    form: bool = False
 
+    @property
+    def beside(self) -> bool:
+        return self.apart or self.named or self.form
 
-def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
+
+def text_blocks(html: str) -> list[tuple[str, int, int, float, bool]]:
     """``(text, words, words in links, in an article, set apart)`` of every block with text.
 
+    "In an article" is 1 or 0, or 0.5 outside articles on a page that marks none of its own.
+
     A form or a telling name does not set apart an article or main element, nor what encloses
-    the page's first one. Later articles in such a place are comments or teasers.
+    the page's first one. Later articles in such a place are comments or teasers. A form
+    around all the page's text, or around its header, menu or footer, is the page itself.
+
+    A link goes on over the blocks inside it. Left open, it ends with the element it began in.
     """
     blocks: list[tuple] = []
     open_tags: list[Container] = []
     article_seen = False
     parts: list[str] = []
-    linked = link_depth = at = 0
+    linked = at = 0
+    link: int | None = None  # blocks opened inside the current link
 
     def close_block() -> None:
         nonlocal linked
@@ -99,7 +119,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     def add(text: str) -> None:
         nonlocal linked
         parts.append(text)
-        if link_depth:
+        if link is not None:
             linked += len(text.split())
 
     for tag in MARKUP.finditer(html):
@@ -111,31 +131,50 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
         name, closing = tag[3].lower(), bool(tag[2])
         if name in INLINE:
             if name == "a":
-                link_depth = 0 if closing else 1
+                link = None if closing else 0
             elif name == "br":
                 parts.append(" ")
             continue
         close_block()
-        link_depth = 0
+        if name in EMPTY:
+            continue
+        if link is not None:
+            link = link + 1 if not closing else link - 1 if link else None
+        if closing:
+            if any(x.name == name for x in open_tags):
+                while open_tags.pop().name != name:
+                    pass
+            continue
+        while open_tags and open_tags[-1].name in OPTIONAL_END and open_tags[-1].name in ("p", name):
+            open_tags.pop()
+        if name in ("html", "body"):
+            continue
+        telling = ("class", "role") if name in HEADINGS else ("class", "id", "role")  # a heading's id repeats its words
+        hidden, named = hidden_and_named(tag[4], telling) if tag[4] else (False, False)
         if name not in CONTAINERS:
+            if hidden or named:
+                open_tags.append(Container(name, hidden, named))
             continue
-        if not closing:
-            inside = any(x.name in ("article", "main") for x in open_tags)
-            hidden, named = hidden_and_named(tag[4]) if tag[4] else (False, False)
-            if name in ("article", "main"):
-                named = False
-                if not article_seen and not hidden and not any(x.apart for x in open_tags):
-                    article_seen = True
-                    for x in open_tags:
-                        x.named = False
-            apart = hidden or name in APART or (name == "header" and not inside)
-            open_tags.append(Container(name, apart, named or name == "form"))
-        elif any(x.name == name for x in open_tags):
-            while open_tags.pop().name != name:
-                pass
+        inside = any(x.name in ("article", "main") for x in open_tags)
+        if name in ("header", "nav", "footer", "main", "article"):
+            for x in open_tags:
+                x.form = False
+        if name in ("article", "main"):
+            named = False
+            if not article_seen and not hidden and not any(x.apart for x in open_tags):
+                article_seen = True
+                for x in open_tags:
+                    x.named = False
+        apart = hidden or name in APART or (name == "header" and not inside)
+        open_tags.append(Container(name, apart, named, name == "form"))
     add(html[at:])
     close_block()
-    return [(*b[:4], any(x.apart or x.named for x in b[4])) for b in blocks]
+    for x in blocks[0][4] if blocks else ():
+        if x.form and all(any(x is y for y in b[4]) for b in blocks):
+            x.form = False
+    placed = [(*b[:4], any(x.beside for x in b[4])) for b in blocks]
+    outside = 0.0 if any(inside and not beside for *_, inside, beside in placed) else 0.5
+    return [(*b[:3], float(b[3]) or outside, b[4]) for b in placed]
 
 
 def block_features(blocks: list[tuple]) -> np.ndarray:
@@ -187,10 +226,10 @@ def main_text(html: str | None, tree: tuple | bool) -> str:
     return "\n".join(b[0] for b, row in zip(blocks, block_features(blocks).tolist()) if is_main(tree, row))
 
 
-def _extract(batches: Iterator[pa.RecordBatch], tree: tuple | bool) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Iterator[pa.RecordBatch], markup: str, tree: tuple | bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(html.as_py(), tree) for html in batch.column("_html")]
-        names = [n for n in batch.schema.names if n != "_html"]
+        texts = [main_text(html.as_py(), tree) for html in batch.column(markup)]
+        names = [n for n in batch.schema.names if n != markup]
         yield pa.RecordBatch.from_arrays(
             [*[batch.column(n) for n in names], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
             [*names, "text", "n_chars"],
@@ -202,7 +241,8 @@ def extracted_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     kept = [c for c in pages.columns if c not in (html, "text", "n_chars")]
     schema = T.StructType([*pages.select(*kept).schema.fields, T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
     tree = fitted_tree(*labelled_table())
-    return pages.select(*kept, F.col(html).alias("_html")).mapInArrow(partial(_extract, tree=tree), schema)
+    markup = free_name(pages, "_html")
+    return pages.select(*kept, F.col(html).alias(markup)).mapInArrow(partial(_extract, markup=markup, tree=tree), schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,29 @@ def test_hidden_and_named_parts_are_left_out(tree, tag):
     assert html_text.main_text(f"<article><p>Text of the page.</p></article>{part}<footer>End</footer>", tree) == "Text of the page."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One <svg class='i'/>two</p><p>Three</p></article>", "One two\nThree"),
+    ("<article><p>One <img alt='a > b leak' title=\"x>y\">two</p><p class=a\"b>Three</p></article>", "One two\nThree"),
+    (f"<form id=f><div><h1>Title</h1><p>{LONG}</p></div></form>", f"Title\n{LONG.strip()}"),
+    (f"<form id=f><nav><a href=/>Home</a></nav><p>{LONG}</p></form><footer>End</footer>", LONG.strip()),
+    (f"<article><p>One</p><p class=advert>{LONG}</p><p>Two</p><p class=ads>{LONG}<p>Three</article>", "One\nTwo\nThree"),
+    (f"<article><ul><li class=share>{LONG}<li>One</ul><h2 id=search>Search</h2><hr class=menu><p>Two</article>", "One\nSearch\nTwo"),
+    (f"<article><p>One</p></article><ol class=commentlist><li>{LONG}</ol><div class=comment-body><p>{LONG}</p></div>", "One"),
+    (f"<main><p>{LONG}</p></main><a href=/x><div>{LONG}</div><div>{LONG}</div></a>", LONG.strip()),
+    (f"<p>Posted today</p><p>{LONG}</p><article><p>One</p></article><p>{LONG}</p><p>End</p>", "One"),
+    (f"<p>{LONG}</p><ol class=comments><li><article>{LONG}</article></ol>", LONG.strip()),
+    (f"<article><p><a href=/x>One</p><p>{LONG}</p></article>", f"One\n{LONG.strip()}"),
+])
+def test_markup_seen_on_real_pages(tree, page, text):
+    assert html_text.main_text(page, tree) == text
+
+
+def test_tags_without_end_take_linear_time(tree):
+    """Invented broken markup, long enough to hang a pattern that backtracks."""
+    for piece in ("<p a='", "<a b=\"x ", "<p = ", "<svg ", "<"):
+        html_text.main_text(piece * 50_000, tree)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_all_pages_give_their_article(spark, folder):
     """The stored pages mark their article, so its text is known without the classifier."""
@@ -80,7 +103,6 @@ def test_all_pages_give_their_article(spark, folder):
 
 
 def test_clashing_columns_and_empty_table(spark):
-    pages = spark.createDataFrame([(1, "<article><p>A b</p></article>", "old", 3)], "page_id long, html string, text string, _html long")
-    pages = pages.drop("_html")
-    assert [tuple(r) for r in html_text.extracted_pages(pages).collect()] == [(1, "A b", 3)]
+    pages = spark.createDataFrame([(1, "<article><p>A b</p></article>", "old", 7)], "page_id long, html string, text string, _html long")
+    assert [tuple(r) for r in html_text.extracted_pages(pages).collect()] == [(1, 7, "A b", 3)]
     assert html_text.extracted_pages(pages.limit(0)).count() == 0
