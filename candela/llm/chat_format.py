@@ -61,8 +61,13 @@ def flattened_parts(parts: Column) -> Column:
             is_text = part["kind"] == "text"
             number = state["n"] + F.when(is_text, 0).otherwise(1)
             mark = F.concat(F.lit("<|"), F.regexp_replace(part["kind"], r"\W", ""), F.lit(" "), number.cast("string"), F.lit("|>"))
-            shown = F.when(is_text, escaped(F.coalesce(part["text"], F.lit("")))).otherwise(mark)
-            return F.struct(F.concat(state["body"], shown).alias("body"), number.alias("n"))
+            text = F.coalesce(part["text"], F.lit(""))
+            # "<" at the end of one text and "|" at the start of the next are a marker's pair too.
+            pair = is_text & F.endswith(state["body"], F.lit("<")) & F.startswith(text, F.lit("|"))
+            before = F.when(pair, F.concat(F.substring(state["body"], F.lit(1), F.length(state["body"]) - 1), F.lit("\\l")))
+            rest = escaped(F.when(pair, F.substring(text, F.lit(2), F.length(text))).otherwise(text))
+            body = F.concat(F.coalesce(before, state["body"]), F.when(is_text, rest).otherwise(mark))
+            return F.struct(body.alias("body"), number.alias("n"))
 
         body = F.aggregate(parts, F.struct(F.lit("").alias("body"), F.lit(0).alias("n")), add, lambda s: s["body"])
         tokens = F.aggregate(

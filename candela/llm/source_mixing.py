@@ -26,7 +26,7 @@ from candela.session import run_dir
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 SEED = 17
-RANGES = 1024  # hash ranges per source, and finish-time ranges of the whole mix
+RANGE_ROWS = 50_000  # rows of a hash range or finish-time range, about; each is sorted in one task
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.0,
@@ -77,15 +77,17 @@ def _running_total(rows: DataFrame, keys: list[str], order: list[Column | str],
     )
 
 
-def virtual_times(sizes: DataFrame, targets: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+def virtual_times(sizes: DataFrame, targets: DataFrame, ranges: int, max_epochs: int = MAX_EPOCHS,
+                  seed: int = SEED) -> DataFrame:
     """A row per document copy that may enter the mix, with its virtual ``finish`` time.
 
     Time 1 is where a source has sent its target; the copy that crosses it still counts.
     """
-    placed = sizes.filter("size > 0").withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "size")).withColumn(
-        "_range", F.pmod("_key", F.lit(RANGES))
+    key = F.xxhash64(F.lit(seed), "doc_id", "size")
+    placed = sizes.filter("size > 0").withColumn("_key", key).withColumn(
+        "_range", F.floor((F.col("_key") / F.lit(2.0**64) + 0.5) * ranges)  # in the order of the keys
     )
-    summed = _running_total(placed, ["source"], ["_key", "doc_id", "size"], "size", "sent")
+    summed = _running_total(placed, ["source"], ["_key", "doc_id", "size", "row"], "size", "sent")
     shares = targets.filter("target > 0").withColumnRenamed("source", "_source")
     known = summed.join(shares, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "_range", "_key")
     copies = known.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))).withColumn(
@@ -95,58 +97,50 @@ def virtual_times(sizes: DataFrame, targets: DataFrame, max_epochs: int = MAX_EP
     return copies.filter(started).withColumn("finish", F.col("_sent") / F.col("target")).drop("_sent", "sent")
 
 
-def mixed(sizes: DataFrame, targets: DataFrame, budget: int, max_epochs: int = MAX_EPOCHS,
+def mixed(sizes: DataFrame, targets: DataFrame, budget: int, ranges: int, max_epochs: int = MAX_EPOCHS,
           seed: int = SEED) -> DataFrame:
     """All copies in the mix with their ``finish`` time and ``used``, the budget used by then.
 
     Copies are ordered by finish time over all sources and cut where the budget ends.
     """
-    timed = virtual_times(sizes, targets, max_epochs, seed).withColumn("_range", F.floor(F.col("finish") * RANGES))
-    order = ["finish", "source", "doc_id", "size", "epoch"]
+    timed = virtual_times(sizes, targets, ranges, max_epochs, seed).withColumn("_range", F.floor(F.col("finish") * ranges))
+    order = ["finish", "source", "doc_id", "size", "epoch", "row"]
     return _running_total(timed, [], order, "size", "used").filter(F.col("used") <= F.lit(budget)).drop("_range")
 
 
 def with_copies(docs: DataFrame, share: float = 1.0, weights: tuple[int, ...] = WEIGHTS,
                 max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
-    """All rows with ``size, source_size, target`` and ``copies``, how often the mix takes each.
+    """All rows of ``doc_id, source, size`` and more with ``source_size, target`` and ``copies``.
 
-    Sizes are written once; the order is found from them alone. Rows equal in id, source
-    and size get the same number of copies: where the cut falls between them, the lower one.
+    ``copies`` says how often the mix takes the row. The rows are written once, each with a
+    number of its own: the order is found from ids and sizes alone, and equal rows still get
+    their own copies.
     """
     spark = docs.sparkSession
-    folder = run_dir(spark, "mix-sizes")
-    docs = docs.drop("size", "source_size", "target", "copies")
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    sized.select("doc_id", "source", "size").write.parquet(folder)
-    sizes = spark.read.parquet(folder)
-    budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    folder = run_dir(spark, "mix-rows")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    sizes = rows.select("row", "doc_id", "source", "size")
+    budget, count = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     targets = source_targets(sizes, weights, share, max_epochs)
-    taken = mixed(sizes, targets, round(budget * share), max_epochs, seed).groupBy("doc_id", "source", "size").agg(
-        F.count(F.lit(1)).alias("taken"), F.count(F.when(F.col("epoch") == 0, 1)).alias("rows")
-    )
-    counted = taken.select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
-        F.floor(F.col("taken") / F.col("rows")).cast("int").alias("_copies"),
+    taken = mixed(sizes, targets, round(budget * share), count // RANGE_ROWS + 1, max_epochs, seed).groupBy("row").agg(
+        F.count(F.lit(1)).cast("int").alias("copies")
     )
     shares = targets.withColumnRenamed("source", "_of")
-    joined = sized.join(shares, F.col("source").eqNullSafe(F.col("_of")), "left").join(
-        counted,
-        F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-        & (F.col("size") == F.col("_size")),
-        "left",
-    )
-    return joined.withColumn("copies", F.coalesce("_copies", F.lit(0))).drop("_of", "_id", "_source", "_size", "_copies")
+    joined = rows.join(shares, F.col("source").eqNullSafe(F.col("_of")), "left").join(taken, "row", "left")
+    return joined.withColumn("copies", F.coalesce("copies", F.lit(0))).drop("_of", "row")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix in the input's columns: each document as often as the mix takes it."""
-    counted = with_copies(carried(docs, "doc_id", "source", "text"), **options).filter("copies > 0")
+    sized = carried(docs, "doc_id", "source", "text").withColumn("size", word_count(F.col("text"))).drop("text")
+    counted = with_copies(sized, **options).filter("copies > 0")
     return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes of every document, with its source's size and target."""
-    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return with_copies(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
