@@ -143,6 +143,24 @@ PREDICTIONS = T.StructType(
     ]
 )
 
+# Feature rows with their prediction, null where a feature is missing, and their outcome as above.
+PREDICTION_OUTCOMES = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+        T.StructField("target", T.IntegerType()),
+    ]
+)
+
+PREDICTION_METRICS = T.StructType(
+    [T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.LongType()) for c in ("predictions", "pending", "positives")]
+    + [T.StructField(c, T.DoubleType()) for c in ("accuracy", "precision", "recall")]
+    + [T.StructField(c, T.LongType()) for c in ("tn", "fp", "fn", "tp")]
+)
+
 TABLE_SCHEMAS = {
     "daily_bars": DAILY_BARS,
     "trades": TRADES,

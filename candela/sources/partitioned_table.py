@@ -80,6 +80,10 @@ def distinct_months(df: DataFrame, date_col: str = "date") -> list[str]:
     return sorted(r[0] for r in df.select(month_of(date_col).alias(PARTITION)).distinct().collect())
 
 
+def _order(rows: DataFrame) -> list[str]:
+    return [c for c in (PARTITION, "ticker", "date") if c in rows.columns]
+
+
 def commit_epoch(spark: SparkSession, table_dir: str, staging: str,
                  merged_partitions: Callable[[], DataFrame], months: list[str] | None = None) -> None:
     """Stage the merged partitions of one epoch, then replace them in the table.
@@ -97,13 +101,12 @@ def commit_epoch(spark: SparkSession, table_dir: str, staging: str,
     staging = f"{staging.rstrip('/')}/merged"
     wrote = not exists(spark, f"{staging}/_SUCCESS")
     if wrote:
-        merged_partitions().sortWithinPartitions(PARTITION, "ticker", "date").write.mode("overwrite").parquet(
-            staging
-        )
+        merged = merged_partitions()
+        merged.sortWithinPartitions(*_order(merged)).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     (
         staged.hint("rebalance", PARTITION)  # a busy month is split over several tasks and files
-        .sortWithinPartitions(PARTITION, "ticker", "date")
+        .sortWithinPartitions(*_order(staged))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

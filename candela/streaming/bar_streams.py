@@ -20,6 +20,7 @@ loses nor doubles rows.
   recomputed and replaced, other tickers' rows and earlier dates are not touched.
 - ``direction_predictions_stream``: the same, with a fitted model's prediction for each row.
 - ``training_set_stream``: the same, with each row's label once the next row exists.
+- ``prediction_metrics_stream``: predictions rated per day as their outcomes arrive.
 """
 
 from __future__ import annotations
@@ -38,9 +39,11 @@ from candela.operators import bars as B
 from candela.operators import indicators as I
 from candela.operators import trades as TR
 from candela.operators.labeling import complete_cases
+from candela.operators.metrics import metrics_so_far
 from candela.operators.models import predict
 from candela.schemas import (
-    DAILY_BARS, FEATURES, INDICATOR_STATE, LABELED_FEATURES, OHLCV, PREDICTIONS, TECHNICAL_FEATURES, TRADES,
+    DAILY_BARS, FEATURES, INDICATOR_STATE, LABELED_FEATURES, OHLCV, PREDICTION_METRICS, PREDICTION_OUTCOMES, PREDICTIONS,
+    TECHNICAL_FEATURES, TRADES,
 )
 from candela.session import checkpoint_dir
 from candela.sources import partitioned_table as PT
@@ -323,7 +326,7 @@ def relabeled_since(stored: DataFrame, fresh: DataFrame, since: DataFrame) -> Da
     A row's label is whether its ticker's next feature row closes higher, so the last row
     waits without one.
     """
-    columns = [c for c in LABELED_FEATURES.fieldNames() if c != "target"]
+    columns = [c for c in stored.columns if c != "target"]
     earlier = stored.join(since, "ticker").filter(F.col("date") < F.col("since")).groupBy("ticker").agg(
         *[F.max_by(c, "date").alias(c) for c in columns if c not in ("ticker", "date")], F.max("date").alias("date")
     )
@@ -333,16 +336,47 @@ def relabeled_since(stored: DataFrame, fresh: DataFrame, since: DataFrame) -> Da
     )
 
 
+def replace_labeled_rows(spark: SparkSession, fresh: DataFrame, since: DataFrame, table_dir: str, staging: str,
+                         schema: StructType) -> DataFrame:
+    """Store ``fresh`` rows with their labels; returns ``ticker, since``, where rows changed."""
+    rows = relabeled_since(PT.read_table(spark, table_dir, schema), fresh, since).checkpoint()
+    first = rows.groupBy("ticker").agg(F.min("date").alias("since"))
+    changed = since.unionByName(first).groupBy("ticker").agg(F.min("since").alias("since")).checkpoint()
+    replace_rows_since(spark, rows, changed, table_dir, staging, schema)
+    return changed
+
+
 def training_set_stream(spark: SparkSession, source_dir: str, bar_table_dir: str, labeled_table_dir: str,
                         checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the labeled training rows current; a row enters once its ticker's next one exists."""
     def publish(fresh: DataFrame, since: DataFrame, staging: str) -> None:
-        stored = PT.read_table(spark, labeled_table_dir, LABELED_FEATURES)
-        rows = relabeled_since(stored, fresh, since).checkpoint()
-        first = rows.groupBy("ticker").agg(F.min("date").alias("since"))
-        changed = since.unionByName(first).groupBy("ticker").agg(F.min("since").alias("since")).checkpoint()
-        replace_rows_since(spark, rows, changed, labeled_table_dir, staging, LABELED_FEATURES)
+        replace_labeled_rows(spark, fresh, since, labeled_table_dir, staging, LABELED_FEATURES)
 
     follow_features(spark, source_dir, bar_table_dir, checkpoint_location, publish, max_files_per_trigger)
     labeled = PT.read_table(spark, labeled_table_dir, LABELED_FEATURES).filter("target is not null")
     return complete_cases(labeled).select("ticker", "date", *FEATURES, "target")
+
+
+def prediction_metrics_stream(spark: SparkSession, source_dir: str, model: PipelineModel, bar_table_dir: str,
+                              outcome_table_dir: str, metric_table_dir: str, checkpoint_location: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the model's daily metrics current: a prediction counts once its outcome arrives.
+
+    The outcome comes with the ticker's next feature row, which may be days later, and a
+    revised bar may change predictions and outcomes already counted. So both are stored by
+    ticker and date, and the metrics of the months a batch touches are counted again.
+    """
+    def publish(fresh: DataFrame, since: DataFrame, staging: str) -> None:
+        scored = predict(model, complete_cases(fresh), keep=("ticker", "date")).drop("probability")
+        rows = fresh.select("ticker", "date", "close").join(scored, ["ticker", "date"], "left")
+        changed = replace_labeled_rows(spark, rows, since, outcome_table_dir, f"{staging}/outcomes", PREDICTION_OUTCOMES)
+        later = F.col(PT.PARTITION) >= changed.agg(F.min("since")).first()[0].strftime("%Y-%m")
+        tables = ((outcome_table_dir, PREDICTION_OUTCOMES), (metric_table_dir, PREDICTION_METRICS))
+        months = sorted({m for t in tables for m in PT.distinct_months(PT.read_partitions(spark, *t).filter(later))})
+        if months:
+            PT.commit_epoch(spark, metric_table_dir, f"{staging}/metrics", lambda: PT.with_month(
+                metrics_so_far(PT.read_partitions(spark, outcome_table_dir, PREDICTION_OUTCOMES, months))
+            ), months)
+
+    follow_features(spark, source_dir, bar_table_dir, checkpoint_location, publish, max_files_per_trigger)
+    return PT.read_table(spark, metric_table_dir, PREDICTION_METRICS)

@@ -13,6 +13,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import indicators as I
@@ -334,3 +335,49 @@ def test_training_set_stream_labels_rows_when_the_next_one_comes(spark, scratch)
         expected = L.training_set(joined)
         assert final.columns == expected.columns
         _assert_same(final.toPandas(), expected.toPandas(), expected.columns)
+
+
+def test_streamed_predictions_and_their_metrics_equal_a_batch(spark, scratch):
+    """The last quarter of the days arrives; its revisions change predictions and outcomes already rated."""
+    from candela.operators import labeling as L
+    from candela.operators.models import predict
+    from candela.plans.training_jobs import history_model
+
+    loads = _bar_deliveries()[:4]
+    days = sorted({r[1] for load in loads for r in load})
+    loads.append([("AAA", days[75], 1.0, 2.0, 0.5, 60.0, 7, _ts(days[-1], 23)), ("BBB", days[80], 1.0, 2.0, 0.5, None, 7, _ts(days[-1], 23))])
+    rows = [r for load in loads for r in load]
+    cutoff = days[len(days) * 3 // 4]
+    history = spark.createDataFrame([r for r in rows if r[1] < cutoff], DAILY_BARS)
+    later = [[r for r in load if r[1] >= cutoff] for load in loads]
+    later = [load for load in later if load]
+    model = history_model(spark, history, f"{scratch}/model")
+
+    bars = B.current_bars(spark.createDataFrame(rows, DAILY_BARS))
+    joined = I.technical_features(I.with_ema(L.with_next_feature_close(I.window_indicators(bars))), keep=("close", L.NEXT_CLOSE))
+    recent = joined.filter(F.col("date") >= F.lit(cutoff))
+    predictions = predict(model, L.complete_cases(recent.select(*TECHNICAL_FEATURES.fieldNames())), keep=("ticker", "date"))
+    known = L.training_set(joined).select("ticker", "date", "target")
+    expected = predictions.join(known, ["ticker", "date"], "left").toPandas()
+    assert expected["target"].isna().any() and expected["target"].nunique() == 2
+
+    _deliver(spark, later, DAILY_BARS, f"{scratch}/source", 0, len(later) // 2)
+    for name in ("p", "m"):
+        BS.start_from_history(spark, history, f"{scratch}/{name}-bars", f"{scratch}/{name}-checkpoint")
+    for last in (len(later) // 2, len(later)):
+        if last == len(later):
+            _deliver(spark, later, DAILY_BARS, f"{scratch}/source", len(later) // 2, last)
+        streamed = BS.direction_predictions_stream(
+            spark, f"{scratch}/source", model, f"{scratch}/p-bars", f"{scratch}/predictions", f"{scratch}/p-checkpoint", 2)
+        metrics = BS.prediction_metrics_stream(
+            spark, f"{scratch}/source", model, f"{scratch}/m-bars", f"{scratch}/outcomes", f"{scratch}/metrics", f"{scratch}/m-checkpoint", 2)
+    _assert_same(streamed.toPandas(), predictions.toPandas(), predictions.columns)
+
+    found = {r["date"]: r for r in metrics.collect()}
+    assert metrics.count() == len(found) and set(found) == set(expected["date"])
+    for day, group in expected.groupby("date"):
+        r = found[day]
+        cells = [int(((group["target"] == t) & (group["prediction"] == p)).sum()) for t in (0, 1) for p in (0, 1)]
+        assert [r[c] for c in ("tn", "fp", "fn", "tp")] == cells
+        assert (r["predictions"], r["pending"], r["positives"]) == (len(group), len(group) - sum(cells), cells[2] + cells[3])
+        assert r["accuracy"] == ((cells[0] + cells[3]) / sum(cells) if sum(cells) else None)
