@@ -426,3 +426,17 @@ def test_price_history_filters_trades_at_the_scan(spark, sf001):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = next(part for part in plan.split("PushedFilters: ")[1:] if "trade_ts" in part.split("ReadSchema")[0])
     assert "EqualTo(ticker,QTIDX)" in pushed and "GreaterThanOrEqual(trade_ts" in pushed
+
+
+def test_trades_are_not_sent_to_every_task_however_small_they_seem(spark):
+    """A batch of compressed files can look smaller than the listings, and hold millions of trades."""
+    from candela.operators import trades as TR
+
+    trades = spark.createDataFrame([("T1", dt.datetime(2026, 3, 2, 15))], "ticker string, trade_ts timestamp")
+    listings = spark.createDataFrame([(f"T{i}", 1) for i in range(100)], "ticker string, exchange_id bigint")
+    exchanges = spark.createDataFrame([(1, "Asia/Tokyo")], "exchange_id bigint, timezone string")
+    dated = TR.with_local_day(trades, listings, exchanges)
+    plan = dated._jdf.queryExecution().executedPlan().toString()
+    joined = next(line for line in plan.splitlines() if "Join" in line and "ticker" in line)
+    assert "BroadcastHashJoin" in joined and "BuildRight" in joined
+    assert [r["day"] for r in dated.collect()] == [dt.date(2026, 3, 3)]
