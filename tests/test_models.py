@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from candela.operators import indicators as I
@@ -116,6 +117,36 @@ def test_random_forest_learns_a_separable_rule(spark):
     assert accuracy >= 0.9
 
 
+def test_forest_over_many_rows_grows_in_groups(spark, positional_split, scratch, monkeypatch):
+    """Seven trees, three at a time, are one forest: each tree votes, and it can be saved."""
+    monkeypatch.setattr(ML, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(ML, "TREES_AT_ONCE", 3)
+    train = positional_split.filter("split = 'train'")
+    fitted = []
+    fit = ML.RandomForestClassifier.fit
+    monkeypatch.setattr(
+        ML.RandomForestClassifier, "fit", lambda self, rows: fitted.append(self.getNumTrees()) or fit(self, rows)
+    )
+    model = ML.fit_random_forest(train, num_trees=7)
+    assert fitted == [3, 3, 1]
+    forest = model.stages[-1]
+    assert forest.getNumTrees == len(forest.trees) == 7 and forest.getMaxDepth() == 6
+    assert len({t.toDebugString.split("\n", 1)[1] for t in forest.trees}) == 7
+    some = train.orderBy("ticker", "date").limit(40)
+    scored = ML.predict(model, some).orderBy("ticker", "date").collect()
+    vectors = [r["features"] for r in model.stages[0].transform(some).orderBy("ticker", "date").collect()]
+    for row, x in zip(scored, vectors):
+        votes = [t.predictRaw(x).toArray() for t in forest.trees]
+        assert row["probability"] == pytest.approx(np.mean([v[1] / v.sum() for v in votes]))
+    model.write().save(f"{scratch}/forest")
+    assert ML.predict(PipelineModel.load(f"{scratch}/forest"), some).orderBy("ticker", "date").collect() == scored
+
+
+def test_forest_partitions_follow_the_rows():
+    """Few enough that their class counts stay small, and none too large for a task."""
+    assert [ML.forest_partitions(n) for n in (0, 1_999, 50_000, 500_000, 30_000_000)] == [1, 1, 25, 48, 120]
+
+
 def test_latest_direction_scores_each_complete_latest_row(spark):
     tables = _tables("sf0.001")
     got = training_jobs.predict_latest_direction(spark, tables).toPandas()
