@@ -142,6 +142,22 @@ def test_forest_over_many_rows_grows_in_groups(spark, positional_split, scratch,
     assert ML.predict(PipelineModel.load(f"{scratch}/forest"), some).orderBy("ticker", "date").collect() == scored
 
 
+def test_groups_of_trees_keep_no_node_numbers(spark, positional_split, monkeypatch):
+    """Over many rows these take more memory than the rows; the trees are the same without them."""
+    rows = ML._assembler().transform(positional_split.filter("split = 'train'")).select("features", "target").cache()
+    kept = []
+    fit = ML.RandomForestClassifier.fit
+    monkeypatch.setattr(
+        ML.RandomForestClassifier, "fit", lambda self, rows: kept.append(self.getCacheNodeIds()) or fit(self, rows)
+    )
+    estimator = ML.random_forest_estimator(num_trees=4)
+    grown = ML.grow_in_groups(estimator, rows, 4)
+    whole = estimator.fit(rows)
+    assert kept == [False, True]
+    body = lambda forest: [t.toDebugString.split("\n", 1)[1] for t in forest.trees]
+    assert body(grown) == body(whole)
+
+
 def test_forest_partitions_follow_the_rows():
     """Few enough that their class counts stay small, and none too large for a task."""
     assert [ML.forest_partitions(n) for n in (0, 1_999, 50_000, 500_000, 30_000_000)] == [1, 1, 25, 48, 120]
