@@ -236,13 +236,15 @@ def replace_rows_since(spark: SparkSession, fresh: DataFrame, since: DataFrame,
 
 
 def start_from_history(spark: SparkSession, history: DataFrame, bar_table_dir: str, checkpoint_location: str) -> None:
-    """Give a stream of later bars the stored history and its indicator state, once."""
+    """Give a stream of later bars the stored history and its indicator state, once.
+
+    The merged table has one row per (ticker, date), and only the state's rows are written.
+    """
     states = _states(checkpoint_location)
     if not PT.exists(spark, states):
-        checkpoint_dir(spark)
         merge_latest_deliveries(spark, history, bar_table_dir, _staging(checkpoint_location, -1))
-        known = I.indicators_after(None, B.current_bars(PT.read_table(spark, bar_table_dir, DAILY_BARS))).checkpoint()
-        overwrite_atomically(spark, I.indicator_state(known), states)
+        bars = B.normalize_missing_prices(PT.read_table(spark, bar_table_dir, DAILY_BARS))
+        overwrite_atomically(spark, I.indicator_state(I.indicators_after(None, bars)), states)
 
 
 def _states(checkpoint_location: str) -> str:

@@ -337,6 +337,21 @@ def test_training_set_stream_labels_rows_when_the_next_one_comes(spark, scratch)
         _assert_same(final.toPandas(), expected.toPandas(), expected.columns)
 
 
+def test_history_is_stored_without_a_copy_of_its_indicators(spark, scratch, monkeypatch):
+    """A stream that starts from history needs each ticker's state, not every bar's indicators."""
+    from candela.schemas import INDICATOR_STATE
+    from candela.sources.bar_store import current_version_path
+
+    history = spark.createDataFrame([r for load in _bar_deliveries() for r in load], DAILY_BARS)
+    expected = I.indicator_state(I.indicators_after(None, B.current_bars(history))).toPandas()
+    copies = []
+    monkeypatch.setattr(type(history), "checkpoint", lambda self, eager=True: copies.append(self) or self)
+    BS.start_from_history(spark, history, f"{scratch}/bars", f"{scratch}/checkpoint")
+    assert not copies
+    stored = spark.read.schema(INDICATOR_STATE).parquet(current_version_path(spark, f"{scratch}/checkpoint/indicator-state"))
+    _assert_same(stored.toPandas(), expected, INDICATOR_STATE.fieldNames())
+
+
 def test_streamed_predictions_and_their_metrics_equal_a_batch(spark, scratch):
     """The last quarter of the days arrives; its revisions change predictions and outcomes already rated."""
     from candela.operators import labeling as L
